@@ -79,3 +79,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when none is set, one under the shared warehouse root."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    target = configured or f"{warehouse_root(spark)}/_checkpoints"
+    sc.setCheckpointDir(target)
+    return sc.getCheckpointDir()

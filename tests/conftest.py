@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from collections import Counter
+from collections import defaultdict
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -57,31 +58,47 @@ def duck_for(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+def _plain(v):
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item(), digits)
+        v = v.item()
+    if isinstance(v, Decimal):
+        v = float(v)
     return v
 
 
-def rows_of_spark(df, cols=None, digits: int = 6):
-    cols = cols or [c for c in df.columns if c != "created_at"]
-    return Counter(tuple(_norm(r[c], digits) for c in cols) for r in df.select(*cols).collect()), cols
+def _split(row):
+    exact = tuple(("nan" if isinstance(v, float) and math.isnan(v) else None) if isinstance(v, float) else v
+                  for v in row)
+    floats = tuple(v for v in row if isinstance(v, float) and not math.isnan(v))
+    return exact, floats
 
 
-def assert_same_rows(spark_df, con, sql: str, cols=None, digits: int = 6):
-    """Multiset equality of a Spark result and a DuckDB statement over the same columns."""
-    got, cols = rows_of_spark(spark_df, cols, digits)
-    rel = con.sql(sql)
-    names = rel.columns
-    want_rows = rel.fetchall()
+def _groups(rows):
+    out = defaultdict(list)
+    for r in rows:
+        exact, floats = _split(tuple(_plain(v) for v in r))
+        out[exact].append(floats)
+    return {k: sorted(v) for k, v in out.items()}
+
+
+def _close(a, b, rel):
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=rel, abs_tol=rel) for x, y in zip(a, b))
+
+
+def assert_same_rows(spark_df, con, sql: str, cols=None, rel: float = 1e-7):
+    """Multiset equality of a Spark result and a DuckDB statement; floats compared with a tolerance."""
+    cols = cols or [c for c in spark_df.columns if c != "created_at"]
+    got_rows = [tuple(r[c] for c in cols) for r in spark_df.select(*cols).collect()]
+    rel_ = con.sql(sql)
+    names = rel_.columns
     idx = [names.index(c) for c in cols]
-    want = Counter(tuple(_norm(r[i], digits) for i in idx) for r in want_rows)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(f"rows differ on {cols}:\n only in spark: {extra}\n only in sql: {missing}\n"
-                             f" spark rows {sum(got.values())}, sql rows {sum(want.values())}")
+    want_rows = [tuple(r[i] for i in idx) for r in rel_.fetchall()]
+    got, want = _groups(got_rows), _groups(want_rows)
+    problems = []
+    for key in set(got) | set(want):
+        a, b = got.get(key, []), want.get(key, [])
+        if len(a) != len(b) or not all(_close(x, y, rel) for x, y in zip(a, b)):
+            problems.append((key, a[:3], b[:3]))
+    if problems:
+        raise AssertionError(f"rows differ on {cols} ({len(got_rows)} spark rows, {len(want_rows)} sql rows):\n"
+                             + "\n".join(f" key={k} spark={a} sql={b}" for k, a, b in problems[:6]))
