@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from pricelens.presets import MONTH_ABBREVIATIONS
 
 # Blanks that landed price files pad labels with: space, tab, no-break space.
-_BLANKS = r"[ \t\u00a0]"
-# Any white space, as a spreadsheet cell value may carry it.
-_WHITESPACE = r"[\s\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u0085]"
+BLANKS = " \t\u00a0"
+# White space of any kind, as a spreadsheet cell may carry it: the characters
+# for which Python's ``str.isspace`` holds, in code-point order.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -22,12 +25,12 @@ def _col(c: Column | str) -> Column:
 
 def trim_blanks(c: Column | str) -> Column:
     """Strip leading and trailing spaces, tabs and no-break spaces."""
-    return F.regexp_replace(_col(c), rf"^{_BLANKS}+|{_BLANKS}+$", "")
+    return F.btrim(_col(c), F.lit(BLANKS))
 
 
 def trim_whitespace(c: Column | str) -> Column:
     """Strip leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), rf"^{_WHITESPACE}+|{_WHITESPACE}+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def title_words(c: Column | str) -> Column:

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from pricelens import presets
 from pricelens.operators import explore
-from pricelens.plans.layers import FACT_COLUMNS, PriceModel
+from pricelens.plans.layers import FACT_COLUMNS
+from pricelens.plans.published import published
 
 PRICE = "price_php"
 DESCRIBED = ["price_php", "price_usd", "current_usd_php_rate", "regional_food_cpi", "price_to_cpi_ratio"]
 
 
 def _analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return PriceModel.from_source(spark, sf_dir).analysis_rows()
+    return published(spark, sf_dir).analysis_rows()
 
 
 # ---------------------------------------------------------------- profiles
@@ -83,7 +84,7 @@ def commodity_volatility(spark: SparkSession, sf_dir: str) -> DataFrame:
 def price_change_between_years(spark: SparkSession, sf_dir: str, start: int = presets.START_YEAR,
                                end: int = presets.END_YEAR) -> DataFrame:
     """Percentage change of the mean price over all fact rows between two years."""
-    fact = PriceModel.from_source(spark, sf_dir).fact
+    fact = published(spark, sf_dir).fact
     out = explore.period_change(fact, PRICE, F.col("price_year"), start, end)
     return out.select(F.lit(start).alias("start_year"), F.lit(end).alias("end_year"), "start_mean", "end_mean",
                       "pct_change")
@@ -193,7 +194,7 @@ def eligible_commodity_series(spark: SparkSession, sf_dir: str, min_months: int
 
 def key_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Headline findings as (metric, label, value) rows."""
-    model = PriceModel.from_source(spark, sf_dir)
+    model = published(spark, sf_dir)
     rows = model.analysis_rows()
     change = explore.period_change(model.fact, PRICE, F.col("price_year"), presets.START_YEAR, presets.END_YEAR)
     fx = explore.period_change(rows, "current_usd_php_rate", F.col("price_year"), presets.START_YEAR,
