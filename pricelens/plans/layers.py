@@ -243,10 +243,13 @@ def fact_prices(prices: DataFrame, regions: DataFrame, commodities: DataFrame, m
 class PriceModel:
     """All layers of one pipeline run over a set of landed inputs, built lazily and shared."""
 
-    def __init__(self, landed: Landed, index_rules: str = "corrected", run_ts: datetime | None = None):
+    def __init__(self, landed: Landed, index_rules: str = "corrected", run_ts: datetime | None = None,
+                 rate_history: DataFrame | None = None):
         self.landed = landed
         self.index_rules = index_rules
         self.run_ts = run_ts
+        if rate_history is not None:
+            self.__dict__["rate_history"] = rate_history
 
     @classmethod
     def from_source(cls, spark: SparkSession, source_dir: str, **kw) -> "PriceModel":
