@@ -12,21 +12,26 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import parse_iso_date, parse_number
 
 
-def normalize_columns(df: DataFrame, case: str = "upper", strip: str = "") -> DataFrame:
-    """Rename columns: strip leading ``strip`` characters, turn space, ``-`` and ``.`` into ``_``, set case.
+def normalized_names(names: Sequence[str], case: str = "upper", strip: str = "") -> list[str]:
+    """Column names with leading ``strip`` characters removed, space, ``-`` and ``.`` as ``_``, in ``case``.
 
-    Raises when two columns would get the same name.
+    Raises when two names collide.
     """
-    names = []
-    for name in df.columns:
+    out = []
+    for name in names:
         n = name.lstrip(strip) if strip else name
         n = re.sub(r"[ .-]", "_", n)
         n = n.upper() if case == "upper" else n.lower() if case == "lower" else n
-        names.append(n)
-    dupes = {n for n in names if names.count(n) > 1}
+        out.append(n)
+    dupes = {n for n in out if out.count(n) > 1}
     if dupes:
         raise ValueError(f"column names collide after normalizing: {sorted(dupes)}")
-    return df.toDF(*names)
+    return out
+
+
+def normalize_columns(df: DataFrame, case: str = "upper", strip: str = "") -> DataFrame:
+    """Rename a DataFrame's columns with ``normalized_names``."""
+    return df.toDF(*normalized_names(df.columns, case, strip))
 
 
 def drop_junk_rows(df: DataFrame, col: str, starts_with: Sequence[str] = (), contains: Sequence[str] = (),
