@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelens.plans import layers
 from pricelens.plans.layers import PriceModel
+from pricelens.plans.output import stable_report
 from pricelens.sources.storage import Warehouse, path_exists, read_table, write_table
 from pricelens.sources.tables import read_landed
 
@@ -122,6 +123,7 @@ def build_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replace_table(spark, sf_dir, "gold", "dim_date", PriceModel.from_source(spark, sf_dir).dim_date)
 
 
+@stable_report
 def regional_food_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean food index per region and month, the index the fact joins to prices."""
     return PriceModel.from_source(spark, sf_dir).food_index

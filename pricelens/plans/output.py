@@ -1,0 +1,33 @@
+"""Stable report output.
+
+Floating-point sums depend on the order rows are added, and that order
+depends on partitioning, so a mean can differ in its last bits between runs
+or cluster sizes.  Report jobs round their double columns to ten decimal
+places, far below any meaningful digit, so their results are reproducible.
+"""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DECIMALS = 10
+
+
+def stable_doubles(df: DataFrame, decimals: int = DECIMALS) -> DataFrame:
+    """Round every double column to ``decimals`` places; other columns pass through."""
+    cols = [F.round(F.col(f"`{f.name}`"), decimals).alias(f.name) if isinstance(f.dataType, T.DoubleType)
+            else F.col(f"`{f.name}`") for f in df.schema.fields]
+    return df.select(*cols)
+
+
+def stable_report(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a report job so its double columns come out rounded to ten places."""
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs) -> DataFrame:
+        return stable_doubles(fn(*args, **kwargs))
+    return wrapper
