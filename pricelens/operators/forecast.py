@@ -145,17 +145,18 @@ def fit_predict(ds: pd.Series, y: pd.Series, x: np.ndarray | None, future_ds: pd
     delta = theta[2:]
     mean_delta = float(np.mean(np.abs(delta))) + 1e-8 if len(delta) else 1e-8
     k, m = theta[0], theta[1]
-    beyond = t_all > 1.0
-    sims = np.empty((spec.samples, len(t_all)))
+    # Future trend paths: new changepoints at the historical rate over the
+    # forecast span, with Laplace slope changes, all samples drawn at once.
     future_span = max(t_all.max() - 1.0, 0.0)
-    for s in range(spec.samples):
-        n_new = rng.poisson(max(len(cps), 1) * future_span) if future_span > 0 else 0
-        g_s = g_all.copy()
-        if n_new and beyond.any():
-            new_cps = rng.uniform(1.0, t_all.max(), n_new)
-            new_delta = rng.laplace(0.0, mean_delta, n_new)
-            g_s = g_s + _hinge(t_all, new_cps) @ new_delta
-        sims[s] = g_s * (1.0 + yearly + extra) + rng.normal(0.0, np.sqrt(sigma2), len(t_all))
+    rate = max(len(cps), 1) * future_span
+    counts = rng.poisson(rate, spec.samples) if future_span > 0 else np.zeros(spec.samples, dtype=int)
+    width = int(counts.max()) if len(counts) else 0
+    sims = np.repeat(g_all[None, :], spec.samples, axis=0)
+    if width:
+        new_cps = rng.uniform(1.0, t_all.max(), (spec.samples, width))
+        new_delta = rng.laplace(0.0, mean_delta, (spec.samples, width)) * (np.arange(width)[None, :] < counts[:, None])
+        sims = sims + np.einsum("sk,skt->st", new_delta, np.maximum(t_all[None, None, :] - new_cps[:, :, None], 0.0))
+    sims = sims * (1.0 + yearly + extra)[None, :] + rng.normal(0.0, np.sqrt(sigma2), (spec.samples, len(t_all)))
     lo_q, hi_q = (1 - spec.interval_width) / 2, (1 + spec.interval_width) / 2
     lower, upper = np.quantile(sims, [lo_q, hi_q], axis=0)
 
@@ -220,11 +221,15 @@ def forecast(series: DataFrame, by: Sequence[str] = (), ds: str = "ds", y: str =
             out.insert(0, k, v)
         return out[[f.name for f in schema.fields]]
 
-    grouped = rows.groupBy(*by) if by else rows.groupBy(F.lit(1).alias("_all"))
     if not by:
         rows = rows.withColumn("_all", F.lit(1))
         return rows.groupBy("_all").applyInPandas(lambda pdf: fit_group(pdf.drop(columns=["_all"])), schema)
-    return grouped.applyInPandas(fit_group, schema)
+    # Series input is small in bytes but each fit costs CPU, so spread the series
+    # over at least as many partitions as cores; an explicit partition count is
+    # kept by adaptive execution instead of being coalesced into a few tasks.
+    spark = series.sparkSession
+    parts = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(parts, *by).groupBy(*by).applyInPandas(fit_group, schema)
 
 
 def forecast_summary(fc: DataFrame, by: Sequence[str] = ()) -> DataFrame:

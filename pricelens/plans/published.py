@@ -94,9 +94,9 @@ def write_layers(model: PriceModel, wh: Warehouse) -> dict[str, int]:
         counts[table] = write_table(df, path, partition_by=partition_by)
         return spark.read.schema(df.schema).parquet(path)
 
-    put("bronze_prices", model.bronze_prices)
+    bronze_prices = put("bronze_prices", model.bronze_prices)
     bronze_index = put("bronze_index", model.bronze_index)
-    prices = put("silver_prices", model.silver_prices)
+    prices = put("silver_prices", layers.silver_prices(bronze_prices, model.run_ts))
     index = put("silver_index", layers.silver_index(bronze_index, model.index_rules, model.run_ts))
     rates = put("silver_rates", model.silver_rates)
     regions = put("dim_region", layers.dim_region(prices, index, model.run_ts))
