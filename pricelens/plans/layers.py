@@ -201,8 +201,10 @@ def regional_food_index(index: DataFrame) -> DataFrame:
     """Mean food index per (region, year, month) over series whose description contains ``FOOD``."""
     out = index_by_period(index, ["region_name", "cpi_year", "cpi_month_num"], "cpi_value",
                           "commodity_description", contains="FOOD", require_not_null=["cpi_month_num"])
+    # The mean is rounded to ten decimals so that it, and the ratio rounded from
+    # it in the fact, do not depend on the order in which partitions are summed.
     return out.select("region_name", "cpi_year", "cpi_month_num",
-                      F.col("avg_value").alias("avg_food_cpi"), F.col("series").cast("bigint"))
+                      F.round("avg_value", 10).alias("avg_food_cpi"), F.col("series").cast("bigint"))
 
 
 FACT_COLUMNS = ["region_key", "commodity_key", "market_key", "date_key", "price_date", "price_year",
