@@ -215,3 +215,15 @@ def group_premium(df: DataFrame, key: str, a: str, b: str, value: str) -> DataFr
                  F.avg(F.when(F.col(key) == b, F.col(value))).alias("mean_b"))
     return out.select(F.lit(a).alias("group_a"), F.lit(b).alias("group_b"), "mean_a", "mean_b",
                       pct_change("mean_a", "mean_b").alias("premium_pct"))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], descending: Sequence[str] = ()) -> DataFrame:
+    """Order rows by ``keys``; NULLs last, keys in ``descending`` largest first."""
+    order = [F.col(k).desc_nulls_last() if k in descending else F.col(k).asc_nulls_last() for k in keys]
+    return df.orderBy(*order)
+
+
+def preview_rows(df: DataFrame, order: str, n: int = 5, tail: bool = False) -> DataFrame:
+    """The first ``n`` rows by ``order``, or the last ``n`` when ``tail`` (a top-k, not a full sort)."""
+    col = F.col(order).desc_nulls_last() if tail else F.col(order).asc_nulls_last()
+    return df.orderBy(col).limit(n)

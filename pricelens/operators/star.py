@@ -113,3 +113,16 @@ def month_spine(df: DataFrame, date_col: str) -> DataFrame:
                       F.month("month_date").cast("int").alias("month"),
                       F.coalesce("price_rows", F.lit(0)).cast("bigint").alias("price_rows"),
                       (F.coalesce("price_rows", F.lit(0)) > 0).alias("observed"))
+
+
+def align_series(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Pair two series on their period (and key) columns; periods missing from either side drop out."""
+    return a.join(b, list(on), "inner")
+
+
+def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack batches by column name, keeping duplicates; a column missing from a batch is NULL there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
