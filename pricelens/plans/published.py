@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 FACT_PARTITIONS = ["price_year", "price_month"]
 
+# Build markers this application has already read and found current, by (application, marker path).
+_VERIFIED: dict[tuple[str, str], str] = {}
+
 # Stored table name -> (layer, name) in the warehouse.
 TABLES = {
     "bronze_prices": ("bronze", "prices"),
@@ -122,11 +125,14 @@ class PublishedModel(PriceModel):
     def _ensure_built(self) -> None:
         marker = self.warehouse.path("_build", "fingerprint")
         want = f"{input_fingerprint(self.spark, self.sf_dir)}:{self.index_rules}"
-        if _read_marker(self.spark, marker) == want:
+        seen = (self.spark.sparkContext.applicationId, marker)
+        if _VERIFIED.get(seen) == want or _read_marker(self.spark, marker) == want:
+            _VERIFIED[seen] = want
             return
         log.info("building published tables under %s", self.warehouse.root)
         write_layers(PriceModel(self.landed, self.index_rules, self.run_ts), self.warehouse)
         _write_marker(self.spark, marker, want)
+        _VERIFIED[seen] = want
 
     def _stored(self, table: str) -> DataFrame:
         layer, name = TABLES[table]
