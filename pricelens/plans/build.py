@@ -1,9 +1,10 @@
 """Jobs that land, clean and model the price data, one per table.
 
-Each job takes a session and the folder of landed inputs, builds its table from
-those inputs as one lazy plan, replaces the stored table under the dataset's
-warehouse namespace and returns the stored table.  Lookup-only jobs (region
-mappings, the food index) return their plan without storing it.
+Each job takes a session and the folder of landed inputs, replaces its stored
+table under the dataset's warehouse namespace and returns the stored table.
+Landing jobs read the landed inputs; silver and gold jobs read their upstream
+stored tables.  Lookup-only jobs (region mappings, the food index) return their
+plan without storing it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pricelens.plans import layers
 from pricelens.plans.layers import PriceModel
 from pricelens.plans.output import stable_report
+from pricelens.plans.published import published
 from pricelens.sources.storage import Warehouse, path_exists, read_table, write_table
 from pricelens.sources.tables import read_landed
 
@@ -88,16 +90,22 @@ def ingest_fx_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
-# ---------------------------------------------------------------- silver
+# ---------------------------------------------------------------- silver and gold
+#
+# Each table job reads its upstream tables from storage (kept current by the
+# dataset's published build) and replaces only its own table, so no job
+# repeats the cleaning work of the layers below it.
 
 def build_silver_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Typed, standardized price lines with a date and a positive price."""
-    return replace_table(spark, sf_dir, "silver", "prices", PriceModel.from_source(spark, sf_dir).silver_prices)
+    """Typed, standardized price lines with a date and a positive price, from the stored bronze lines."""
+    up = published(spark, sf_dir)
+    return replace_table(spark, sf_dir, "silver", "prices", layers.silver_prices(up.stored("bronze_prices")))
 
 
 def build_silver_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Standardized long index with region names, commodity codes and month numbers."""
-    return replace_table(spark, sf_dir, "silver", "index", PriceModel.from_source(spark, sf_dir).silver_index)
+    up = published(spark, sf_dir)
+    return replace_table(spark, sf_dir, "silver", "index", layers.silver_index(up.stored("bronze_index")))
 
 
 def build_silver_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,32 +113,36 @@ def build_silver_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replace_table(spark, sf_dir, "silver", "rates", PriceModel.from_source(spark, sf_dir).silver_rates)
 
 
-# ---------------------------------------------------------------- gold
-
 def build_dim_region(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return replace_table(spark, sf_dir, "gold", "dim_region", PriceModel.from_source(spark, sf_dir).dim_region)
+    up = published(spark, sf_dir)
+    return replace_table(spark, sf_dir, "gold", "dim_region", layers.dim_region(up.silver_prices, up.silver_index))
 
 
 def build_dim_commodity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return replace_table(spark, sf_dir, "gold", "dim_commodity", PriceModel.from_source(spark, sf_dir).dim_commodity)
+    up = published(spark, sf_dir)
+    return replace_table(spark, sf_dir, "gold", "dim_commodity", layers.dim_commodity(up.silver_prices))
 
 
 def build_dim_market(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return replace_table(spark, sf_dir, "gold", "dim_market", PriceModel.from_source(spark, sf_dir).dim_market)
+    up = published(spark, sf_dir)
+    return replace_table(spark, sf_dir, "gold", "dim_market", layers.dim_market(up.silver_prices))
 
 
 def build_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return replace_table(spark, sf_dir, "gold", "dim_date", PriceModel.from_source(spark, sf_dir).dim_date)
+    up = published(spark, sf_dir)
+    return replace_table(spark, sf_dir, "gold", "dim_date", layers.dim_date(up.silver_prices))
 
 
 @stable_report
 def regional_food_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean food index per region and month, the index the fact joins to prices."""
-    return PriceModel.from_source(spark, sf_dir).food_index
+    return layers.regional_food_index(published(spark, sf_dir).silver_index)
 
 
 def build_fact_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The price fact, stored partitioned by price year and month."""
-    fact = PriceModel.from_source(spark, sf_dir).fact
+    """The price fact from the stored silver tables and dimensions, stored partitioned by year and month."""
+    up = published(spark, sf_dir)
+    fact = layers.fact_prices(up.silver_prices, up.dim_region, up.dim_commodity, up.dim_market, up.dim_date,
+                              up.food_index, up.silver_rates)
     return replace_table(spark, sf_dir, "gold", "fact_prices", fact, partition_by=FACT_PARTITIONS) \
         .select(*layers.FACT_COLUMNS)

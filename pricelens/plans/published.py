@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import threading
 from functools import cached_property
 from pathlib import Path
 
@@ -28,6 +29,9 @@ FACT_PARTITIONS = ["price_year", "price_month"]
 
 # Build markers this application has already read and found current, by (application, marker path).
 _VERIFIED: dict[tuple[str, str], str] = {}
+# One build at a time per process, so jobs run from several threads of one
+# application never write the same tables at once.
+_BUILD_LOCK = threading.Lock()
 
 # Stored table name -> (layer, name) in the warehouse.
 TABLES = {
@@ -126,13 +130,20 @@ class PublishedModel(PriceModel):
         marker = self.warehouse.path("_build", "fingerprint")
         want = f"{input_fingerprint(self.spark, self.sf_dir)}:{self.index_rules}"
         seen = (self.spark.sparkContext.applicationId, marker)
-        if _VERIFIED.get(seen) == want or _read_marker(self.spark, marker) == want:
-            _VERIFIED[seen] = want
+        if _VERIFIED.get(seen) == want:
             return
-        log.info("building published tables under %s", self.warehouse.root)
-        write_layers(PriceModel(self.landed, self.index_rules, self.run_ts), self.warehouse)
-        _write_marker(self.spark, marker, want)
-        _VERIFIED[seen] = want
+        with _BUILD_LOCK:
+            if _VERIFIED.get(seen) == want or _read_marker(self.spark, marker) == want:
+                _VERIFIED[seen] = want
+                return
+            log.info("building published tables under %s", self.warehouse.root)
+            write_layers(PriceModel(self.landed, self.index_rules, self.run_ts), self.warehouse)
+            _write_marker(self.spark, marker, want)
+            _VERIFIED[seen] = want
+
+    def stored(self, table: str) -> DataFrame:
+        """A stored table of the dataset by its name in ``TABLES``."""
+        return self._stored(table)
 
     def _stored(self, table: str) -> DataFrame:
         layer, name = TABLES[table]
