@@ -13,6 +13,8 @@ import hashlib
 import json
 import logging
 import threading
+import uuid
+from datetime import datetime, timezone
 from functools import cached_property
 from pathlib import Path
 
@@ -27,8 +29,8 @@ log = logging.getLogger(__name__)
 
 FACT_PARTITIONS = ["price_year", "price_month"]
 
-# Build markers this application has already read and found current, by (application, marker path).
-_VERIFIED: dict[tuple[str, str], str] = {}
+# Builds this application has already found current: (application, namespace) -> (fingerprint, folder).
+_VERIFIED: dict[tuple[str, str], tuple[str, str]] = {}
 # One build at a time per process, so jobs run from several threads of one
 # application never write the same tables at once.
 _BUILD_LOCK = threading.Lock()
@@ -85,6 +87,25 @@ def _write_marker(spark: SparkSession, path: str, value: str) -> None:
     spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
+def new_build_id() -> str:
+    return f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
+def current_build(spark: SparkSession, wh: Warehouse) -> tuple[str, str] | None:
+    """(fingerprint, build folder) of the dataset's current published build, or None."""
+    value = _read_marker(spark, wh.path("_build", "current"))
+    if not value or " " not in value:
+        return None
+    fingerprint, build_id = value.split(" ", 1)
+    return fingerprint, wh.path("builds", build_id)
+
+
+def publish_build(spark: SparkSession, wh: Warehouse, fingerprint: str, build_id: str) -> None:
+    """Make a fully written build folder the dataset's current one (the marker is written last)."""
+    _write_marker(spark, wh.path("_build", "current"), f"{fingerprint} {build_id}")
+    _VERIFIED.pop((spark.sparkContext.applicationId, wh.root), None)
+
+
 def write_layers(model: PriceModel, wh: Warehouse) -> dict[str, int]:
     """Write every bronze, silver and gold table of the model in dependency order; rows per table.
 
@@ -117,29 +138,38 @@ def write_layers(model: PriceModel, wh: Warehouse) -> dict[str, int]:
 
 
 class PublishedModel(PriceModel):
-    """A ``PriceModel`` whose silver and gold layers are the stored tables of the dataset."""
+    """A ``PriceModel`` whose silver and gold layers are the stored tables of the dataset's current build.
+
+    Each build is written to its own folder and becomes current when the
+    marker naming it is written, so readers always see a complete build and
+    concurrent builders never overwrite each other's tables.
+    """
 
     def __init__(self, spark: SparkSession, sf_dir: str, **kw):
         super().__init__(Landed.read(spark, sf_dir), **kw)
         self.spark = spark
         self.sf_dir = sf_dir
         self.warehouse = Warehouse.for_source(spark, sf_dir)
-        self._ensure_built()
-
-    def _ensure_built(self) -> None:
-        marker = self.warehouse.path("_build", "fingerprint")
-        want = f"{input_fingerprint(self.spark, self.sf_dir)}:{self.index_rules}"
-        seen = (self.spark.sparkContext.applicationId, marker)
-        if _VERIFIED.get(seen) == want:
-            return
+        self.build = Warehouse(self._ensure_built())
+
+    def _ensure_built(self) -> str:
+        want = f"{input_fingerprint(self.spark, self.sf_dir)}-{self.index_rules}"
+        seen = (self.spark.sparkContext.applicationId, self.warehouse.root)
+        known = _VERIFIED.get(seen)
+        if known and known[0] == want:
+            return known[1]
         with _BUILD_LOCK:
-            if _VERIFIED.get(seen) == want or _read_marker(self.spark, marker) == want:
-                _VERIFIED[seen] = want
-                return
-            log.info("building published tables under %s", self.warehouse.root)
-            write_layers(PriceModel(self.landed, self.index_rules, self.run_ts), self.warehouse)
-            _write_marker(self.spark, marker, want)
-            _VERIFIED[seen] = want
+            current = current_build(self.spark, self.warehouse)
+            if current and current[0] == want:
+                _VERIFIED[seen] = current
+                return current[1]
+            build_id = new_build_id()
+            folder = self.warehouse.path("builds", build_id)
+            log.info("building published tables under %s", folder)
+            write_layers(PriceModel(self.landed, self.index_rules, self.run_ts), Warehouse(folder))
+            publish_build(self.spark, self.warehouse, want, build_id)
+            _VERIFIED[seen] = (want, folder)
+            return folder
 
     def stored(self, table: str) -> DataFrame:
         """A stored table of the dataset by its name in ``TABLES``."""
@@ -147,7 +177,7 @@ class PublishedModel(PriceModel):
 
     def _stored(self, table: str) -> DataFrame:
         layer, name = TABLES[table]
-        return self.spark.read.parquet(self.warehouse.path(layer, name))
+        return self.spark.read.parquet(self.build.path(layer, name))
 
     @cached_property
     def silver_prices(self) -> DataFrame:
