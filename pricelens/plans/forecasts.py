@@ -12,7 +12,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens import presets
 from pricelens.operators import explore
 from pricelens.operators.forecast import ForecastSpec, forecast, forecast_summary as summarize
 from pricelens.plans.published import published
