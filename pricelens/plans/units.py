@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.text import parse_iso_date, parse_number
 from pricelens.plans import layers
+from pricelens.plans.layers import delivery_month
 from pricelens.plans.output import stable_report
 from pricelens.plans.published import published
-from pricelens.plans.refresh import delivery_month
 from pricelens.sources.tables import read_landed
 
 # Units of mass and volume and their size in the base unit (kilogram, litre).
