@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.keyfilter import key_bitmap, maybe_in
-from pricelens.llm.linking import SETS, linked_components, set_rows
+from pricelens.llm.linking import SETS, linked_components, odd_slots
 from pricelens.llm.words import distinct, lists, mix, window_hashes
 from pricelens.sources.storage import ensure_checkpoint_dir
 
@@ -46,8 +46,18 @@ def _line_hashes(lines: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray
         first = last
 
 
+def _facts(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many different shingles each line has, and their ``odd_slots``."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.lexsort((hashes, owner))
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])
+    owner = owner[order[new]]
+    return np.bincount(owner, minlength=len(bounds) - 1), odd_slots(hashes[order[new]], owner, len(bounds) - 1)
+
+
 def line_table(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, ids, sizes, bands``: one row per document, with an entry for each line that has text.
+    """``doc_id, at, ids, sizes, bands, parity``: one row per document, with an entry for each line that has text.
 
     Equal lines have equal ids, a 64-bit hash of the line.
     """
@@ -59,12 +69,12 @@ def line_table(docs: DataFrame) -> DataFrame:
                 places.append(np.array([k for k, _ in kept], np.int64))
                 lines += [line for _, line in kept]
             ids, sizes = np.zeros(len(lines), np.uint64), np.zeros(len(lines), np.int64)
-            bands = np.zeros((len(lines), BANDS), np.uint64)
+            bands, parity = np.zeros((len(lines), BANDS), np.uint64), np.zeros((len(lines), 4), np.uint64)
             for first, hashes, bounds in _line_hashes(lines):
                 part, starts = slice(first, first + len(bounds) - 1), bounds[:-1]
                 order = np.arange(1, len(hashes) + 1, dtype=np.uint64) - np.repeat(starts, np.diff(bounds)).astype(np.uint64)
                 ids[part] = mix(np.add.reduceat(mix(hashes ^ order), starts))
-                sizes[part] = np.diff(bounds)
+                sizes[part], parity[part] = _facts(hashes, bounds)
                 short = (hashes >> np.uint64(32)).astype(np.uint32)
                 lows = [np.minimum.reduceat(short * m, starts).astype(np.uint64) for m in _MULTIPLIERS]
                 for b in range(BANDS):
@@ -74,25 +84,26 @@ def line_table(docs: DataFrame) -> DataFrame:
                     bands[part, b] = key
             ends = np.cumsum([0, *(len(p) for p in places)])
             cuts = ends[1:-1]
-            each = pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel()))
+            nested = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.ListArray.from_arrays(
+                pa.array(np.arange(len(lines) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.view(np.int64).ravel()))) for x in (bands, parity)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), lists(places), lists(np.split(ids, cuts)), lists(np.split(sizes, cuts)),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), each)], ["doc_id", "at", "ids", "sizes", "bands"])
+                 *nested], ["doc_id", "at", "ids", "sizes", "bands", "parity"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, at array<long>, ids array<long>, sizes array<long>, bands array<array<long>>")
+        sign, "doc_id long, at array<long>, ids array<long>, sizes array<long>, bands array<array<long>>, parity array<array<long>>")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, drop``: the numbers of the lines that repeat an earlier one, for documents that have any."""
     ensure_checkpoint_dir(docs.sparkSession)
     table = line_table(docs).checkpoint()
-    rows = table.select("doc_id", F.explode(F.arrays_zip("at", "ids", "sizes", "bands")).alias("x")).select(
+    rows = table.select("doc_id", F.explode(F.arrays_zip("at", "ids", "sizes", "bands", "parity")).alias("x")).select(
         F.col("x.ids").alias("id"), F.struct("doc_id", F.col("x.at").alias("line")).alias("place"), F.col("x.sizes").alias("size"),
-        F.col("x.bands").alias("bands"))
+        F.col("x.bands").alias("bands"), F.col("x.parity").alias("parity"))
     lines = rows.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("size").alias("size"),
-                                   F.first("bands").alias("bands")).checkpoint()
-    postings = lines.select(F.explode("bands").alias("key"), "id", "size", F.lit(1).alias("required"), F.lit(0.0).alias("pull"))
+                                   F.first("bands").alias("keys"), F.first("parity").alias("parity")).checkpoint()
+    members = lines.select("id", "size", "keys", F.lit(1).alias("required"), F.lit(0.0).alias("pull"), "parity")
 
     def load_sets(ids: DataFrame) -> DataFrame:
         wanted = key_bitmap(ids, "id")
@@ -109,7 +120,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                 for first, hashes, bounds in _line_hashes([line for _, line in chosen]):
                     for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
                         found[chosen[first + k][0]] = distinct(hashes[a:b])
-                yield set_rows(pa.array(list(found), pa.int64()), list(found.values()))
+                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), lists(list(found.values()))], ["id", "items"])
 
         firsts = lines.join(ids, "id", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("id").alias("wanted"))
         holders = key_bitmap(firsts, "doc_id")
@@ -122,7 +133,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         return (texts.join(firsts.select("doc_id"), "doc_id", "left_semi").join(table.select("doc_id", "ids"), "doc_id")
                 .mapInArrow(load, SETS).dropDuplicates(["id"]))
 
-    groups = linked_components(postings, load_sets, percent)
+    groups = linked_components(members, load_sets, percent)
     owned = lines.select("id", "first", "n").join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
     keep = owned.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("lines")).filter("lines > 1")
     again = owned.join(keep, "group").select("id", "keep")

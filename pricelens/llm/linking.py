@@ -10,29 +10,30 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
-from pricelens.llm.words import lists
 from pricelens.sources.storage import ensure_checkpoint_dir
 
-SETS = "id long, items array<long>, parity array<long>"
+SETS = "id long, items array<long>"
 
 
-def set_rows(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows of ``SETS``: distinct hashes, and for 256 hash slots whether each holds an odd number of them.
+def odd_slots(items: np.ndarray, owner: np.ndarray | None = None, owners: int = 1) -> np.ndarray:
+    """For each owner's set, which of 256 hash slots hold an odd number of members: four words of bits.
 
-    Two sets differ in at least as many members as their parities differ in slots, which rules most
-    dissimilar pairs out without looking at the members.
+    Two sets differ in at least as many members as in slots, which rules most dissimilar pairs out
+    without looking at the members.
     """
-    odd = [np.packbits(np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1 == 1).view(np.uint64) for s in sets]
-    return pa.RecordBatch.from_arrays([ids, lists(sets), lists(odd)], ["id", "items", "parity"])
+    slots = (items & np.uint64(255)).astype(np.int64) + (0 if owner is None else owner * 256)
+    counts = np.bincount(slots, minlength=owners * 256).reshape(owners, 256)
+    return np.packbits(counts & 1 == 1, axis=1).view(np.uint64)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Pairs ``a, b`` whose sets reach a Jaccard similarity of ``percent`` / 100, compared exactly."""
+    pairs = pairs.checkpoint()
+    sets = load_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()).checkpoint()
     left = sets.select(F.col("id").alias("a"), F.col("items").alias("items_a"))
     right = sets.select(F.col("id").alias("b"), F.col("items").alias("items_b"))
     shared = F.size(F.array_intersect("items_a", "items_b"))
@@ -41,38 +42,43 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"))
 
 
-def linked_components(postings: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def linked_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """``id, component_id`` of every set linked to another one.
 
-    ``postings``: ``key``, ``id``, ``size`` (of the set), ``required`` (keys two sets must share, the
-    smaller of both counts) and ``pull`` (members with more of it are the better pivots).
-    ``load_sets`` returns rows of ``SETS`` for at least the ids it is given.
+    ``members`` is a stored table with one row per set: ``id``, ``size``, ``keys``, ``required`` (keys two
+    sets must share, the smaller of both counts), ``pull`` (members with more of it are the better
+    pivots) and ``parity`` (see ``odd_slots``).  ``load_sets`` returns ``id, items`` (distinct longs) for at
+    least the ids it is given.
     """
-    ensure_checkpoint_dir(postings.sparkSession)
-    pivots = (postings.groupBy("key").agg(F.count("*").alias("members"),
-                                          F.max(F.struct("pull", -F.col("id"), "size")).alias("pivot"))
-              .filter("members > 1")
-              .select("key", (-F.col("pivot.col2")).alias("pivot"), F.col("pivot.size").alias("pivot_size")))
-    shared = postings.join(pivots, "key").checkpoint()
-    near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    first = (shared.filter((F.col("id") != F.col("pivot")) & near(F.col("size"), F.col("pivot_size")))
-             .select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
-    sets = load_sets(shared.select("id").distinct()).checkpoint()
-    links = similar_pairs(first, sets, percent).checkpoint()
+    ensure_checkpoint_dir(members.sparkSession)
+    postings = members.select(F.explode("keys").alias("key"), "id", "pull")
+    pivots = (postings.groupBy("key").agg(F.count("*").alias("members"), F.max(F.struct("pull", -F.col("id"))).alias("pivot"))
+              .filter("members > 1").select("key", (-F.col("pivot.col2")).alias("pivot")))
+    shared = postings.select("key", "id").join(pivots, "key").checkpoint()
+    facts = members.join(shared.select("id").distinct(), "id", "left_semi").select("id", "size", "required", "parity").checkpoint()
+
+    differ = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(4))
+    total = F.col("size_a") + F.col("size_b")
+    possible = ((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+                & (differ * (100 + percent) <= total * (100 - percent)))
+
+    def side(rows: DataFrame, s: str) -> DataFrame:
+        return rows.select(*[F.col(c).alias(c if c == "key" else f"{c}_{s}") for c in rows.columns])
+
+    first = (shared.filter("id <> pivot").select(F.col("pivot").alias("id_a"), F.col("id").alias("id_b")).distinct()
+             .join(side(facts, "a"), "id_a").join(side(facts, "b"), "id_b").filter(possible)
+             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    links = similar_pairs(first, load_sets, percent).checkpoint()
     joined = connected_components(links)
 
-    tagged = (shared.select("key", "id", "size", "required").join(joined, "id", "left").join(sets.select("id", "parity"), "id")
+    tagged = (shared.select("key", "id").join(joined, "id", "left")
               .withColumn("component_id", F.coalesce("component_id", "id")).checkpoint())
     mixed = (tagged.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
              .filter("low < high").select("key"))
-    open_ = tagged.join(mixed, "key", "left_semi")
-    side = lambda s: open_.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "required", "component_id", "parity")])
-    differ = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(4))
-    rest = (side("a").join(side("b"), "key")
-            .filter((F.col("id_a") < F.col("id_b")) & (F.col("component_id_a") != F.col("component_id_b"))
-                    & near(F.col("size_a"), F.col("size_b"))
-                    & (differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)))
+    open_ = tagged.join(mixed, "key", "left_semi").join(facts, "id")
+    rest = (side(open_, "a").join(side(open_, "b"), "key")
+            .filter((F.col("id_a") < F.col("id_b")) & (F.col("component_id_a") != F.col("component_id_b")) & possible)
             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
             .agg(F.count("*").alias("keys"), F.first(F.least("required_a", "required_b")).alias("required"))
             .filter("keys >= required").select("a", "b"))
-    return connected_components(links.union(similar_pairs(rest, sets, percent)))
+    return connected_components(links.union(similar_pairs(rest, load_sets, percent)))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.keyfilter import key_bitmap, maybe_in
-from pricelens.llm.linking import SETS, linked_components, set_rows
+from pricelens.llm.linking import SETS, linked_components, odd_slots
 from pricelens.llm.words import distinct, hashed_words, lists, mix, window_hashes
 from pricelens.sources.storage import ensure_checkpoint_dir
 
@@ -127,7 +127,7 @@ def document_components(docs: DataFrame, width: int = 5, percent: int = 80) -> D
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys, sizes, required, pull = [], [], [], [], []
+            rows, keys, sizes, required, pull, parity = [], [], [], [], [], []
             for part in hashed_words(batch.column(1), lower=True):
                 for row, words in part.texts():
                     items = shingles(words, width)
@@ -138,13 +138,14 @@ def document_components(docs: DataFrame, width: int = 5, percent: int = 80) -> D
                         sizes.append(size)
                         required.append(share)
                         pull.append(common)
+                        parity.append(odd_slots(distinct(items))[0])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), lists(keys), pa.array(sizes, pa.int64()),
-                 pa.array(required, pa.int32()), pa.array(pull, pa.float64())], ["id", "keys", "size", "required", "pull"])
+                 pa.array(required, pa.int32()), pa.array(pull, pa.float64()), lists(parity)],
+                ["id", "keys", "size", "required", "pull", "parity"])
 
-    postings = (docs.mapInArrow(post, "id long, keys array<long>, size long, required int, pull double")
-                .join(classes.select("id"), "id", "left_semi").checkpoint()
-                .select(F.explode("keys").alias("key"), "id", "size", "required", "pull"))
+    members = (docs.mapInArrow(post, "id long, keys array<long>, size long, required int, pull double, parity array<long>")
+               .join(classes.select("id"), "id", "left_semi").checkpoint())
 
     def load_sets(ids: DataFrame) -> DataFrame:
         wanted = key_bitmap(ids, "id")
@@ -154,11 +155,11 @@ def document_components(docs: DataFrame, width: int = 5, percent: int = 80) -> D
                 batch = batch.filter(pa.array(maybe_in(wanted.value, batch.column(0).to_numpy())))
                 sets = [distinct(shingles(words, width)) for part in hashed_words(batch.column(1), lower=True)
                         for _, words in part.texts()]
-                yield set_rows(batch.column(0), sets)
+                yield pa.RecordBatch.from_arrays([batch.column(0), lists(sets)], ["id", "items"])
 
         return docs.mapInArrow(load, SETS)
 
-    linked = linked_components(postings, load_sets, percent)
+    linked = linked_components(members, load_sets, percent)
     groups = classes.join(linked, "id", "left").select("same", F.coalesce("component_id", "id").alias("component_id"))
     return (signed.join(groups, "same", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
