@@ -25,8 +25,7 @@ from pricelens.sources.storage import ensure_checkpoint_dir
 
 COUNT_BITS = 17
 COUNTS = 1 << COUNT_BITS
-LONGEST_EXTENSION = 4
-COMPARISON_COST = 10.0
+CHANCE = 0.01  # expected partners of a shingle that looks unique
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -89,9 +88,10 @@ def prefix(items: np.ndarray, expected: np.ndarray, percent: int) -> tuple[np.nd
     if 100 * size < percent * (size + 1):  # too small for any partner but an equal set
         return items[:0], size, 1, 0.0
     needed = -(-percent * size // 100)
-    extra = np.arange(1, min(LONGEST_EXTENSION, needed) + 1)
-    met = np.cumsum(expected[order])[size - needed + extra - 1]
-    work = size - needed + extra + met * (1 + COMPARISON_COST / extra)
+    extra = 2 ** np.arange(max(3, size // 8).bit_length())
+    extra = extra[extra <= needed]
+    met = np.cumsum(expected[order] + CHANCE)[size - needed + extra - 1]
+    work = size - needed + extra + met * (1 + size / 10 / extra)  # postings, and comparisons of whole sets
     best = int(extra[np.argmin(work)])
     length = size - needed + best
     return items[order[:length]], size, best, float(expected[order[:length]].mean())
