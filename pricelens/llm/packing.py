@@ -144,12 +144,9 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[int, list[int]]]:
         left[capacity] = 0
     patterns = exact_patterns(left)
     if len(patterns):
-        owed = 0.0
         for pattern, repeats in zip(patterns.tolist(), fit_repeats(patterns, left).tolist()):
             lengths = [n for n in pattern if n]
-            owed += repeats
-            n = min(int(owed), *(int(left[k]) // lengths.count(k) for k in set(lengths)))
-            owed = min(owed - n, 1.0)
+            n = min(int(repeats), *(int(left[k]) // lengths.count(k) for k in set(lengths)))
             if n:
                 plan.append((n, lengths))
                 left[lengths] -= [n * lengths.count(k) for k in lengths]
