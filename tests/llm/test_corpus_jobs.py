@@ -170,12 +170,12 @@ def test_similar_lines_keep_the_first(spark):
 
 def test_pages_lose_template_and_marked_parts(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu {0}</nav><div>On every page</div><article><h1>Head {0}</h1><p>One{0} &amp;<b>two</b>"
-            "<br>three <p>four</p><form>mail</form><div class='comment-list'>me too {0}</div></article><footer>end</footer>")
+            "<br>three <p>four{0}</p><form>mail</form><div class='comment-list'>me too {0}</div></article><footer>end</footer>")
     rows = [(k, f"http://a.example/{k}", page.format(k), 0) for k in range(12)]
     rows += [(20, None, None, 0), (21, "http://b.example/", "<div>On every page</div> &lt;ok", 0),
              (22, "http://a.example/22", "<div>On every page</div><p>plain</p>", 0)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, key int")).collect()}
-    assert got[3] == "Head 3 One3 &two three four"
+    assert got[3] == "Head 3 One3 &two three four3"
     assert (got[20], got[21], got[22]) == ("", "On every page <ok", "plain")
 
 
