@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from pricelens.plans import layers
 from pricelens.plans.layers import PriceModel
-from pricelens.plans.output import stable_report
 from pricelens.plans.published import published
 from pricelens.sources.storage import Warehouse, path_exists, read_table, write_table
 from pricelens.sources.tables import read_landed
@@ -133,7 +132,6 @@ def build_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replace_table(spark, sf_dir, "gold", "dim_date", layers.dim_date(up.silver_prices))
 
 
-@stable_report
 def regional_food_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean food index per region and month, the index the fact joins to prices."""
     return layers.regional_food_index(published(spark, sf_dir).silver_index)

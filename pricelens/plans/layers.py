@@ -48,9 +48,9 @@ def bronze_prices(price_rows: DataFrame) -> DataFrame:
 
 
 def delivery_month(source_file):
-    """The delivery month ``YYYYMM`` of a landed price file ``food_prices_YYYYMM_NNN.csv``."""
+    """The delivery month ``YYYYMM`` of a landed price file ``food_prices_YYYYMM_NNN.csv``; NULL for other names."""
     col = F.col(source_file) if isinstance(source_file, str) else source_file
-    return F.regexp_extract(col, r"_(\d{6})_", 1).cast("int")
+    return F.regexp_extract(col, r"_(\d{6})_", 1).try_cast("int")
 
 
 def index_workbook_cells(sheet_cells: DataFrame, prefix: str = INDEX_WORKBOOK_PREFIX) -> DataFrame:

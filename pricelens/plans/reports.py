@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pricelens import presets
 from pricelens.operators import explore
 from pricelens.plans.layers import FACT_COLUMNS
-from pricelens.plans.output import stable_report
 from pricelens.plans.published import published
 
 PRICE = "price_php"
@@ -26,7 +25,6 @@ def _analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiles
 
-@stable_report
 def dataset_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row count, date range, distinct regions, commodities and markets, and the price range."""
     return explore.dataset_profile(_analysis(spark, sf_dir), "price_date",
@@ -34,13 +32,11 @@ def dataset_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
                                     "markets": "market_name"}, PRICE)
 
 
-@stable_report
 def null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """NULL count and share for every fact column."""
     return explore.null_profile(_analysis(spark, sf_dir), [c for c in FACT_COLUMNS if c != "created_at"])
 
 
-@stable_report
 def describe_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the price, rate and index columns."""
     return explore.describe_numeric(_analysis(spark, sf_dir), DESCRIBED)
@@ -52,46 +48,39 @@ def _region_means(rows: DataFrame) -> DataFrame:
     return explore.group_mean(rows, ["region_name"], PRICE, "mean_price_php")
 
 
-@stable_report
 def region_mean_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean market price per region, all units and commodities mixed, rows weighing equally."""
     return _region_means(_analysis(spark, sf_dir))
 
 
-@stable_report
 def regions_above_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Regions whose mean price is above the unweighted mean of the regional means."""
     means = _region_means(_analysis(spark, sf_dir)).select("region_name", "mean_price_php")
     return explore.compare_to_group_average(means, "mean_price_php")
 
 
-@stable_report
 def category_monthly_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean price per exact observation date and commodity category."""
     return explore.group_mean(_analysis(spark, sf_dir), ["price_date", "commodity_category"], PRICE,
                               "mean_price_php")
 
 
-@stable_report
 def category_island_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean price by commodity category (rows) and island group (columns)."""
     return explore.pivot_mean(_analysis(spark, sf_dir), "commodity_category", "island_group", PRICE,
                               presets.ISLAND_GROUP_NAMES)
 
 
-@stable_report
 def region_extremes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dearest and cheapest regions by mean price and the spread between them."""
     return explore.group_extremes(_region_means(_analysis(spark, sf_dir)), "region_name", "mean_price_php")
 
 
-@stable_report
 def commodity_volatility(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Commodities ranked by the sample deviation of their prices."""
     return explore.volatility(_analysis(spark, sf_dir), "commodity_name", PRICE)
 
 
-@stable_report
 def price_change_between_years(spark: SparkSession, sf_dir: str, start: int = presets.START_YEAR,
                                end: int = presets.END_YEAR) -> DataFrame:
     """Percentage change of the mean price over all fact rows between two years."""
@@ -101,7 +90,6 @@ def price_change_between_years(spark: SparkSession, sf_dir: str, start: int = pr
                       "pct_change")
 
 
-@stable_report
 def category_price_change(spark: SparkSession, sf_dir: str, start: int = presets.START_YEAR,
                           end: int = presets.END_YEAR) -> DataFrame:
     """Per category, percentage change between two years of the mean of daily mean prices."""
@@ -110,7 +98,6 @@ def category_price_change(spark: SparkSession, sf_dir: str, start: int = presets
                                  by=["commodity_category"])
 
 
-@stable_report
 def island_premium(spark: SparkSession, sf_dir: str, group_a: str = "Luzon", group_b: str = "Mindanao") -> DataFrame:
     """Percentage by which mean prices in one island group exceed those in another."""
     return explore.group_premium(_analysis(spark, sf_dir), "island_group", group_a, group_b, PRICE)
@@ -128,7 +115,6 @@ def gap_rows(rows: DataFrame) -> DataFrame:
         *GAP_COLUMNS, (F.col("price_php") - F.col("regional_food_cpi")).alias("inflation_gap"))
 
 
-@stable_report
 def inflation_gap_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every analysis row that has a regional food index, with its inflation gap."""
     return gap_rows(_analysis(spark, sf_dir))
@@ -138,19 +124,16 @@ def _gap_means(rows: DataFrame) -> DataFrame:
     return explore.group_mean(rows, ["region_name"], "inflation_gap", "mean_gap")
 
 
-@stable_report
 def inflation_gap_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean inflation gap per region: where prices run furthest above the official index."""
     return _gap_means(inflation_gap_rows.__wrapped__(spark, sf_dir))
 
 
-@stable_report
 def gap_top_bottom_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three regions with the largest and the three with the smallest mean gap."""
     return explore.top_bottom_groups(inflation_gap_by_region.__wrapped__(spark, sf_dir), "region_name", "mean_gap", 3)
 
 
-@stable_report
 def gap_top_region_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean gap per date for the five regions of largest absolute mean gap."""
     rows = inflation_gap_rows.__wrapped__(spark, sf_dir)
@@ -158,7 +141,6 @@ def gap_top_region_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select("price_date", "region_name", "mean_gap", "n_rows")
 
 
-@stable_report
 def gap_region_year_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean inflation gap by region (rows) and year (columns, 2018 to 2025)."""
     years = list(range(presets.ANALYSIS_SINCE_YEAR, 2026))
@@ -172,13 +154,11 @@ def national_series(rows: DataFrame) -> DataFrame:
     return explore.period_series(with_rate, "price_date", PRICE, "current_usd_php_rate")
 
 
-@stable_report
 def national_monthly_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """National series: mean price and the rate per observation date, over rows that have a rate."""
     return national_series(_analysis(spark, sf_dir))
 
 
-@stable_report
 def fx_depreciation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First and last monthly rate of the national series, their percentage change and the rate range."""
     return explore.endpoint_change(national_monthly_series.__wrapped__(spark, sf_dir), "price_date", "fx_rate")
@@ -192,19 +172,16 @@ def rice_series(rows: DataFrame, commodity: str = presets.RICE, by: list[str] |
     return out.select(*(by or []), F.col("price_date").alias("ds"), "y", "bsp_rate")
 
 
-@stable_report
 def rice_monthly_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly series of the rice commodity, the input of the forecasts."""
     return rice_series(_analysis(spark, sf_dir))
 
 
-@stable_report
 def recent_rice_months(spark: SparkSession, sf_dir: str, n: int = 6) -> DataFrame:
     """The last six dates of the rice series with their rate."""
     return rice_monthly_series.__wrapped__(spark, sf_dir).orderBy(F.col("ds").desc()).limit(n)
 
 
-@stable_report
 def eligible_commodity_series(spark: SparkSession, sf_dir: str, min_months: int = 12) -> DataFrame:
     """Mean price per commodity and date, for commodities with at least twelve dates."""
     rows = _analysis(spark, sf_dir).filter(F.col("commodity_name").isNotNull())
@@ -215,7 +192,6 @@ def eligible_commodity_series(spark: SparkSession, sf_dir: str, min_months: int
 
 # ---------------------------------------------------------------- findings
 
-@stable_report
 def key_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Headline findings as (metric, label, value) rows."""
     model = published(spark, sf_dir)

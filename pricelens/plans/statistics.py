@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import explore, stats
-from pricelens.plans.output import stable_report
 from pricelens.plans.published import published
 from pricelens.plans.reports import national_series
 
@@ -23,19 +22,16 @@ def _national(spark: SparkSession, sf_dir: str) -> DataFrame:
     return national_series(published(spark, sf_dir).analysis_rows())
 
 
-@stable_report
 def fx_price_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Same-month Pearson correlation of the rate and the national mean price, with its p-value."""
     return stats.pearson_test(_national(spark, sf_dir), "fx_rate", "avg_price_php")
 
 
-@stable_report
 def fx_price_lag_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Correlation of the rate k series rows earlier with the national mean price, lags 0 to 6."""
     return stats.lag_correlation(_national(spark, sf_dir), "price_date", "fx_rate", "avg_price_php", LAGS)
 
 
-@stable_report
 def fx_price_lag_correlation_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lag correlation where the lag counts calendar months, lags 0 to 6."""
     return stats.lag_correlation(_national(spark, sf_dir), "price_date", "fx_rate", "avg_price_php", LAGS,
@@ -50,14 +46,12 @@ def _group_series(spark: SparkSession, sf_dir: str, by: list[str], min_points: i
     return explore.require_min_periods(series, by, min_points, "points")
 
 
-@stable_report
 def category_fx_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Same-month correlation per commodity category with at least twelve points."""
     return stats.pearson_test(_group_series(spark, sf_dir, ["commodity_category"]), "fx_rate", "avg_price_php",
                               ["commodity_category"])
 
 
-@stable_report
 def series_fx_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Same-month correlation for every commodity and region series with at least twelve points."""
     by = ["commodity_name", "region_name"]
@@ -68,7 +62,6 @@ def _lag_pairs(spark: SparkSession, sf_dir: str, lags) -> DataFrame:
     return stats.lag_pairs(_national(spark, sf_dir), "price_date", "fx_rate", "avg_price_php", lags)
 
 
-@stable_report
 def lagged_fx_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Least-squares line of national mean price on the rate k rows earlier, lags 0 to 3."""
     pairs = _lag_pairs(spark, sf_dir, REGRESSION_LAGS)
@@ -79,7 +72,6 @@ def lagged_fx_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
                       "slope", "intercept", "r2")
 
 
-@stable_report
 def regression_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fitted national mean price from the one-month-lagged rate, with in-sample R squared and MAE."""
     pairs = _lag_pairs(spark, sf_dir, [1])

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import parse_iso_date, parse_number
 from pricelens.plans import layers
 from pricelens.plans.layers import delivery_month
-from pricelens.plans.output import stable_report
 from pricelens.plans.published import published
 from pricelens.sources.tables import read_landed
 
@@ -39,7 +38,6 @@ def base_unit(unit: Column) -> tuple[Column, Column]:
     return F.when(symbol != "", base), qty
 
 
-@stable_report
 def price_per_base_unit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per commodity and unit over the analysis rows: mean price and mean price per kilogram or litre."""
     rows = published(spark, sf_dir).analysis_rows().filter(F.col("commodity_name").isNotNull())
@@ -47,10 +45,9 @@ def price_per_base_unit(spark: SparkSession, sf_dir: str) -> DataFrame:
     per = rows.groupBy("commodity_name", "unit").agg(F.count(F.lit(1)).alias("n_rows"),
                                                     F.avg("price_php").alias("mean_price_php"))
     return per.select("commodity_name", "unit", base.alias("base_unit"), qty.alias("base_quantity"), "n_rows",
-                      "mean_price_php", (F.col("mean_price_php") / qty).alias("mean_price_per_base_unit"))
+                      "mean_price_php", F.try_divide("mean_price_php", qty).alias("mean_price_per_base_unit"))
 
 
-@stable_report
 def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per delivery month: kept price lines, those observed in an earlier month, and how many months late."""
     bronze = layers.bronze_prices(read_landed(spark, sf_dir, "price_rows"))

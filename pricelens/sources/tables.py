@@ -66,25 +66,7 @@ def landed_path(root: str, name: str) -> str:
 
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table ``<root>/<name>.parquet`` with its declared schema (no inference)."""
-    df = spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(root, name))
-    return spread(df) if name in WIDE_TABLES else df
-
-
-# Tables whose rows carry enough per-row work to be worth spreading over all cores.
-WIDE_TABLES = {"price_rows"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
-
-    A large landed table arrives in many files and row groups and keeps its
-    scan partitioning (no shuffle); a small one that fits in a row group or two
-    is redistributed round-robin so its per-row parsing runs in parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(root, name))
 
 
 @dataclass(frozen=True)

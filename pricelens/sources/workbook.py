@@ -174,7 +174,7 @@ def infer_column_types(cells: DataFrame, header_row: int = 0) -> DataFrame:
                         F.col("non_null").cast("bigint"))
 
 
-SPARK_TYPES = {"INT": "int", "DECIMAL(15,2)": "decimal(15,2)", "DATE": "date", "VARCHAR(100)": "string",
+SPARK_TYPES = {"INT": "bigint", "DECIMAL(15,2)": "decimal(15,2)", "DATE": "date", "VARCHAR(100)": "string",
                "VARCHAR(50)": "string"}
 
 
@@ -194,6 +194,8 @@ def read_workbook_table(cells: DataFrame, source_file: str, types: list[tuple[in
             value = F.when(raw == "1", F.lit("True")).when(raw == "0", F.lit("False")).otherwise(raw)
         elif sql_type == "DATE":
             value = F.try_to_date(raw, "yyyy-MM-dd")
+        elif sql_type == "INT":  # whole numbers may be written as 5.0
+            value = raw.try_cast("decimal(38,6)").try_cast("bigint")
         else:
             value = raw.try_cast(SPARK_TYPES[sql_type])
         cols.append(value.alias(name))

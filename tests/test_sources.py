@@ -108,3 +108,14 @@ def test_typed_table_writer(spark, scratch):
 
 def test_survey_types_match_reference(spark, sf):
     assert_same_rows(load_survey_workbooks(spark, sf), duck_for(sf), reference_sql("load_survey_workbooks"))
+
+
+def test_each_tagged_file_names_its_own_columns(spark, tmp_path):
+    """Two small price files made up for this test, with their columns in different order."""
+    from pricelens.sources.csv import read_tagged_csv
+
+    (tmp_path / "a.csv").write_text("date,value,place\n#date,#value,#place\n2020-01-15,5,x\n")
+    (tmp_path / "b.csv").write_text("place,date,value\n#place,#date,#value\ny,2020-02-15,7\n")
+    names = {"#date": "date", "#value": "value", "#place": "place"}
+    rows = read_tagged_csv(spark, str(tmp_path), names=names).select("source_file", "date", "value", "place").collect()
+    assert sorted(map(tuple, rows)) == [("a.csv", "2020-01-15", "5", "x"), ("b.csv", "2020-02-15", "7", "y")]

@@ -66,3 +66,29 @@ def duck(sf):
                                   "series_fx_correlation", "lagged_fx_regression", "regression_fit"])
 def test_statistics_match_reference(spark, sf, duck, name):
     assert_same_rows(getattr(statistics, name)(spark, sf), duck, reference_sql(name), rel=1e-6)
+
+
+def test_small_p_values_keep_their_digits(spark):
+    """Compare with the finite series in exact fractions, and with the leading term of an odd one."""
+    from math import pi
+
+    from pyspark.sql import functions as F
+
+    from pricelens.functions.stats import t_test_p_value
+
+    def even(r, v):  # the finite tail polynomial, evaluated in exact fractions
+        from fractions import Fraction
+        r = Fraction(r)
+        c, term, total = 1 - r * r, Fraction(1), Fraction(1)
+        for j in range(1, v // 2):
+            term *= c * Fraction(2 * j - 1, 2 * j)
+            total += term
+        return float(1 - r * total)
+
+    cases = [(0.5, 4), (0.99999, 4), (0.9999, 6), (0.75, 42), (0.875, 102), (0.96875, 62)]
+    rows = spark.createDataFrame(cases, "r double, n int").select("r", "n", t_test_p_value(F.col("r"), F.col("n")).alias("p")).collect()
+    for row in rows:
+        assert abs(row.p / even(row.r, row.n - 2) - 1) < 1e-6, row
+    odd = spark.createDataFrame([(0.9999999, 5)], "r double, n int").select(t_test_p_value(F.col("r"), F.col("n"))).first()[0]
+    x = 1 - 0.9999999 ** 2
+    assert abs(odd / (4 / (3 * pi) * x ** 1.5) - 1) < 1e-5
