@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.keyfilter import key_bitmap, maybe_in
-from pricelens.llm.linking import SETS, linked_components, odd_slots
+from pricelens.llm.linking import SETS, linked_components, odd_slots, set_batch
 from pricelens.llm.words import distinct, lists, mix, window_hashes
 from pricelens.sources.storage import ensure_checkpoint_dir
 
@@ -103,7 +103,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.col("x.bands").alias("bands"), F.col("x.parity").alias("parity"))
     lines = rows.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("size").alias("size"),
                                    F.first("bands").alias("keys"), F.first("parity").alias("parity")).checkpoint()
-    members = lines.select("id", "size", "keys", F.lit(1).alias("required"), F.lit(0.0).alias("pull"), "parity")
+    # Variants gather around the line they were made from, which mostly is the one repeated most often.
+    members = lines.select("id", "size", "keys", F.lit(1).alias("required"), F.col("n").alias("pull"), "parity")
 
     def load_sets(ids: DataFrame) -> DataFrame:
         wanted = key_bitmap(ids, "id")
@@ -120,7 +121,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                 for first, hashes, bounds in _line_hashes([line for _, line in chosen]):
                     for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
                         found[chosen[first + k][0]] = distinct(hashes[a:b])
-                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), lists(list(found.values()))], ["id", "items"])
+                yield set_batch(pa.array(list(found), pa.int64()), list(found.values()))
 
         firsts = lines.join(ids, "id", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("id").alias("wanted"))
         holders = key_bitmap(firsts, "doc_id")

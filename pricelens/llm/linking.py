@@ -10,35 +10,55 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
+from pricelens.llm.words import lists
 from pricelens.sources.storage import ensure_checkpoint_dir
 
-SETS = "id long, items array<long>"
+SETS = "id long, items array<long>, sketch array<long>"
+SKETCH_SLOTS = 2048
 
 
-def odd_slots(items: np.ndarray, owner: np.ndarray | None = None, owners: int = 1) -> np.ndarray:
-    """For each owner's set, which of 256 hash slots hold an odd number of members: four words of bits.
+def odd_slots(items: np.ndarray, owner: np.ndarray | None = None, owners: int = 1, slots: int = 256) -> np.ndarray:
+    """For each owner's set, which hash slots hold an odd number of members, as words of 64 bits.
 
     Two sets differ in at least as many members as in slots, which rules most dissimilar pairs out
     without looking at the members.
     """
-    slots = (items & np.uint64(255)).astype(np.int64) + (0 if owner is None else owner * 256)
-    counts = np.bincount(slots, minlength=owners * 256).reshape(owners, 256)
+    at = (items & np.uint64(slots - 1)).astype(np.int64) + (0 if owner is None else owner * slots)
+    counts = np.bincount(at, minlength=owners * slots).reshape(owners, slots)
     return np.packbits(counts & 1 == 1, axis=1).view(np.uint64)
 
 
+def set_batch(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows of ``SETS``: each set of distinct hashes with a finer sketch than its keys' table holds."""
+    sketches = [odd_slots(items, slots=SKETCH_SLOTS)[0] for items in sets]
+    return pa.RecordBatch.from_arrays([ids, lists(sets), lists(sketches)], ["id", "items", "sketch"])
+
+
+def near_enough(a: str, b: str, words: int, total: Column, percent: int) -> Column:
+    """Whether two sets with ``total`` members in all can be similar, going by their odd slots."""
+    differ = sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(words))
+    return differ * (100 + percent) <= total * (100 - percent)
+
+
 def similar_pairs(pairs: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Pairs ``a, b`` whose sets reach a Jaccard similarity of ``percent`` / 100, compared exactly."""
     pairs = pairs.checkpoint()
     sets = load_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()).checkpoint()
-    left = sets.select(F.col("id").alias("a"), F.col("items").alias("items_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("items").alias("items_b"))
-    shared = F.size(F.array_intersect("items_a", "items_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", (F.size("items_a") + F.size("items_b")).alias("total"), shared.alias("shared"))
+
+    def with_sets(rows: DataFrame, column: str) -> DataFrame:
+        for end in ("a", "b"):
+            rows = rows.join(sets.select(F.col("id").alias(end), F.size("items").alias(f"size_{end}"),
+                                         F.col(column).alias(f"{column}_{end}")), end)
+        return rows.withColumn("total", F.col("size_a") + F.col("size_b"))
+
+    close = (with_sets(pairs, "sketch")
+             .filter(near_enough("sketch_a", "sketch_b", SKETCH_SLOTS // 64, F.col("total"), percent)).select("a", "b"))
+    return (with_sets(close, "items").select("a", "b", "total", F.size(F.array_intersect("items_a", "items_b")).alias("shared"))
             .filter(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"))
 
 
@@ -47,8 +67,8 @@ def linked_components(members: DataFrame, load_sets: Callable[[DataFrame], DataF
 
     ``members`` is a stored table with one row per set: ``id``, ``size``, ``keys``, ``required`` (keys two
     sets must share, the smaller of both counts), ``pull`` (members with more of it are the better
-    pivots) and ``parity`` (see ``odd_slots``).  ``load_sets`` returns ``id, items`` (distinct longs) for at
-    least the ids it is given.
+    pivots) and ``parity`` (see ``odd_slots``).  ``load_sets`` returns rows of ``SETS`` (see
+    ``set_batch``) for at least the ids it is given.
     """
     ensure_checkpoint_dir(members.sparkSession)
     postings = members.select(F.explode("keys").alias("key"), "id", "pull")
@@ -57,10 +77,8 @@ def linked_components(members: DataFrame, load_sets: Callable[[DataFrame], DataF
     shared = postings.select("key", "id").join(pivots, "key").checkpoint()
     facts = members.join(shared.select("id").distinct(), "id", "left_semi").select("id", "size", "required", "parity").checkpoint()
 
-    differ = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(4))
-    total = F.col("size_a") + F.col("size_b")
     possible = ((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-                & (differ * (100 + percent) <= total * (100 - percent)))
+                & near_enough("parity_a", "parity_b", 4, F.col("size_a") + F.col("size_b"), percent))
 
     def side(rows: DataFrame, s: str) -> DataFrame:
         return rows.select(*[F.col(c).alias(c if c == "key" else f"{c}_{s}") for c in rows.columns])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.keyfilter import key_bitmap, maybe_in
-from pricelens.llm.linking import SETS, linked_components, odd_slots
+from pricelens.llm.linking import SETS, linked_components, odd_slots, set_batch
 from pricelens.llm.words import distinct, hashed_words, lists, mix, window_hashes
 from pricelens.sources.storage import ensure_checkpoint_dir
 
@@ -155,7 +155,7 @@ def document_components(docs: DataFrame, width: int = 5, percent: int = 80) -> D
                 batch = batch.filter(pa.array(maybe_in(wanted.value, batch.column(0).to_numpy())))
                 sets = [distinct(shingles(words, width)) for part in hashed_words(batch.column(1), lower=True)
                         for _, words in part.texts()]
-                yield pa.RecordBatch.from_arrays([batch.column(0), lists(sets)], ["id", "items"])
+                yield set_batch(batch.column(0), sets)
 
         return docs.mapInArrow(load, SETS)
 
