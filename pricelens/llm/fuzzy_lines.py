@@ -7,20 +7,22 @@ together, their exact Jaccard similarity decides, and of each connected group on
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.keyfilter import key_bitmap, maybe_in
+from pricelens.llm.keyfilter import key_bitmap, maybe_in, repeated_keys, short_keys
 from pricelens.llm.linking import SETS, linked_components, odd_slots, set_batch
-from pricelens.llm.words import distinct, lists, mix, window_hashes
+from pricelens.llm.words import distinct, mix, window_hashes
 from pricelens.sources.storage import ensure_checkpoint_dir
 
 SHINGLE = 8
 BANDS, ROWS = 8, 3  # finds a pair of similarity 0.8 with probability 0.997
 SLICE_CHARACTERS = 1 << 20
+BROADCAST_LINES = 500_000  # 16 bytes each
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -48,32 +50,30 @@ def _line_hashes(lines: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray
 
 def _facts(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many different shingles each line has, and their ``odd_slots``."""
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((hashes, owner))
-    new = np.ones(len(order), bool)
-    new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])
-    owner = owner[order[new]]
-    return np.bincount(owner, minlength=len(bounds) - 1), odd_slots(hashes[order[new]], owner, len(bounds) - 1)
+    lines = len(bounds) - 1
+    room = np.uint64(63 - lines.bit_length())  # bits of hash left beside the number of the line
+    owner = np.repeat(np.arange(lines, dtype=np.uint64), np.diff(bounds))
+    members = distinct(owner << room | hashes & ((np.uint64(1) << room) - np.uint64(1)))
+    owner = (members >> room).astype(np.int64)
+    return np.bincount(owner, minlength=lines), odd_slots(members, owner, lines)
 
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, ids, sizes, bands, parity``: one row per document, with an entry for each line that has text.
+def _text_lines(text: str | None) -> list[tuple[int, str, int]]:
+    """Number, text and id of each line with text; equal lines have equal ids."""
+    return [(k, line, int.from_bytes(blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True))
+            for k, line in enumerate((text or "").split("\n")) if line and not line.isspace()]
 
-    Equal lines have equal ids, a 64-bit hash of the line.
-    """
+
+def line_table(docs: DataFrame) -> DataFrame:
+    """``doc_id, at, ids, sizes, bands, parity``: one row per document, with an entry for each line that has text."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, lines = [], []
-            for text in batch.column(1).to_pylist():
-                kept = [(k, line) for k, line in enumerate((text or "").split("\n")) if line and not line.isspace()]
-                places.append(np.array([k for k, _ in kept], np.int64))
-                lines += [line for _, line in kept]
-            ids, sizes = np.zeros(len(lines), np.uint64), np.zeros(len(lines), np.int64)
+            found = [_text_lines(text) for text in batch.column(1).to_pylist()]
+            lines = [line for of_text in found for _, line, _ in of_text]
+            sizes = np.zeros(len(lines), np.int64)
             bands, parity = np.zeros((len(lines), BANDS), np.uint64), np.zeros((len(lines), 4), np.uint64)
             for first, hashes, bounds in _line_hashes(lines):
                 part, starts = slice(first, first + len(bounds) - 1), bounds[:-1]
-                order = np.arange(1, len(hashes) + 1, dtype=np.uint64) - np.repeat(starts, np.diff(bounds)).astype(np.uint64)
-                ids[part] = mix(np.add.reduceat(mix(hashes ^ order), starts))
                 sizes[part], parity[part] = _facts(hashes, bounds)
                 short = (hashes >> np.uint64(32)).astype(np.uint32)
                 lows = [np.minimum.reduceat(short * m, starts).astype(np.uint64) for m in _MULTIPLIERS]
@@ -82,57 +82,73 @@ def line_table(docs: DataFrame) -> DataFrame:
                     for low in lows[b * ROWS:(b + 1) * ROWS]:
                         key = mix(key ^ low) + np.uint64(1)
                     bands[part, b] = key
-            ends = np.cumsum([0, *(len(p) for p in places)])
-            cuts = ends[1:-1]
-            nested = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.ListArray.from_arrays(
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+
+            def per_line(values: np.ndarray | list[int]) -> pa.Array:
+                return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64()))
+
+            nested = [pa.ListArray.from_arrays(pa.array(ends), pa.ListArray.from_arrays(
                 pa.array(np.arange(len(lines) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.view(np.int64).ravel()))) for x in (bands, parity)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), lists(places), lists(np.split(ids, cuts)), lists(np.split(sizes, cuts)),
-                 *nested], ["doc_id", "at", "ids", "sizes", "bands", "parity"])
+                [batch.column(0), per_line([k for of_text in found for k, _, _ in of_text]),
+                 per_line([i for of_text in found for _, _, i in of_text]), per_line(sizes), *nested],
+                ["doc_id", "at", "ids", "sizes", "bands", "parity"])
 
     return docs.select("doc_id", "text").mapInArrow(
         sign, "doc_id long, at array<long>, ids array<long>, sizes array<long>, bands array<array<long>>, parity array<array<long>>")
 
 
+def lines_with_company(table: DataFrame) -> DataFrame:
+    """``doc_id, line, id, size, keys, parity``: the lines of a ``line_table`` that share a band, and which bands.
+
+    Most lines of a corpus resemble no other and end here.
+    """
+    buckets = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = key_bitmap(repeated_keys(table, "bands", buckets), "key")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, at, ids, sizes, bands, parity = batch.columns
+            bands = bands.flatten().flatten().to_numpy()
+            hit = maybe_in(shared.value, short_keys(bands.view(np.uint64), buckets)).reshape(-1, BANDS)
+            rows = np.flatnonzero(hit.any(axis=1))
+            ends = np.concatenate(([0], np.cumsum(hit[rows].sum(axis=1)))).astype(np.int32)
+            keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[hit.ravel()]))
+            owner = np.repeat(np.arange(batch.num_rows), at.value_lengths().to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [doc_id.take(pa.array(owner[rows])), *(x.flatten().take(pa.array(rows)) for x in (at, ids, sizes)), keys,
+                 parity.flatten().take(pa.array(rows))], ["doc_id", "line", "id", "size", "keys", "parity"])
+
+    return table.mapInArrow(choose, "doc_id long, line long, id long, size long, keys array<long>, parity array<long>")
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, drop``: the numbers of the lines that repeat an earlier one, for documents that have any."""
     ensure_checkpoint_dir(docs.sparkSession)
-    table = line_table(docs).checkpoint()
-    rows = table.select("doc_id", F.explode(F.arrays_zip("at", "ids", "sizes", "bands", "parity")).alias("x")).select(
-        F.col("x.ids").alias("id"), F.struct("doc_id", F.col("x.at").alias("line")).alias("place"), F.col("x.sizes").alias("size"),
-        F.col("x.bands").alias("bands"), F.col("x.parity").alias("parity"))
+    rows = lines_with_company(line_table(docs).checkpoint()).withColumn("place", F.struct("doc_id", "line")).checkpoint()
     lines = rows.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("size").alias("size"),
-                                   F.first("bands").alias("keys"), F.first("parity").alias("parity")).checkpoint()
+                                   F.first("keys").alias("keys"), F.first("parity").alias("parity")).checkpoint()
     # Variants gather around the line they were made from, which mostly is the one repeated most often.
     members = lines.select("id", "size", "keys", F.lit(1).alias("required"), F.col("n").alias("pull"), "parity")
 
     def load_sets(ids: DataFrame) -> DataFrame:
-        wanted = key_bitmap(ids, "id")
+        # A line is read where it stands first: its id and the document's make one key.
+        homes = (lines.join(ids, "id", "left_semi").select("id", F.coalesce("first.doc_id", F.lit(0)).alias("home")).checkpoint())
+        wanted = key_bitmap(homes.select(F.col("id").bitwiseXOR(F.col("home")).alias("key")), "key")
+        few = homes.count() <= BROADCAST_LINES
 
         def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found: dict[int, np.ndarray] = {}
-                chosen = []
-                for text, own in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                    hit = maybe_in(wanted.value, np.array(own, np.int64))
-                    lines = [x for x in text.split("\n") if x and not x.isspace()] if hit.any() else []
-                    chosen += [(i, line) for i, line, ok in zip(own, lines, hit) if ok]
-                chosen = list(dict(chosen).items())
-                for first, hashes, bounds in _line_hashes([line for _, line in chosen]):
-                    for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                        found[chosen[first + k][0]] = distinct(hashes[a:b])
-                yield set_batch(pa.array(list(found), pa.int64()), list(found.values()))
-
-        firsts = lines.join(ids, "id", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("id").alias("wanted"))
-        holders = key_bitmap(firsts, "doc_id")
-
-        def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(maybe_in(holders.value, batch.column(0).to_numpy())))
-
-        texts = docs.select("doc_id", "text").mapInArrow(narrow, "doc_id long, text string")
-        return (texts.join(firsts.select("doc_id"), "doc_id", "left_semi").join(table.select("doc_id", "ids"), "doc_id")
-                .mapInArrow(load, SETS).dropDuplicates(["id"]))
+                own = [(doc_id or 0, i, line) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                       for _, line, i in _text_lines(text)]
+                keys = np.array([i for _, i, _ in own], np.int64) ^ np.array([d for d, _, _ in own], np.int64)
+                chosen = {own[k][:2]: own[k][2] for k in np.flatnonzero(maybe_in(wanted.value, keys))}
+                sets = [distinct(hashes[a:b]) for _, hashes, bounds in _line_hashes(list(chosen.values())) for a, b in zip(bounds, bounds[1:])]
+                rows = set_batch(pa.array([i for _, i in chosen], pa.int64()), sets)
+                yield rows.append_column("home", pa.array([d for d, _ in chosen], pa.int64()))
+
+        return (docs.select("doc_id", "text").mapInArrow(load, f"{SETS}, home long")
+                .join(F.broadcast(homes) if few else homes, ["id", "home"], "left_semi").drop("home"))
 
     groups = linked_components(members, load_sets, percent)
     owned = lines.select("id", "first", "n").join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))

@@ -6,7 +6,10 @@ by the join that follows.  On very large key tables more keys pass, results stay
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,3 +31,35 @@ def maybe_in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the 64-bit ``keys`` may be in the bitmap."""
     slot = np.mod(keys.view(np.int64), SLOTS)
     return (bitmap[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+
+def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket number above 32 bits of hash: long enough to find candidates, which are compared later."""
+    return (hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
+
+
+def repeated_keys(table: DataFrame, column: str, buckets: int) -> DataFrame:
+    """``key``: the ``short_keys`` that ``column``, nested lists of 64-bit hashes, holds twice or more.
+
+    Each batch sends a key at most twice, four bytes each, so a key held by every row costs no task
+    more than any other.
+    """
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.sort(short_keys(batch.column(0).flatten().flatten().to_numpy().view(np.uint64), buckets))
+            third = np.zeros(len(keys), bool)
+            third[2:] = keys[2:] == keys[:-2]
+            keys = keys[~third]
+            cuts = np.searchsorted(keys >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+            packed = keys.astype(np.uint32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(buckets)), pa.array([packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                ["bucket", "keys"])
+
+    def match(bucket: pa.Table) -> pa.Table:
+        keys = np.sort(np.frombuffer(b"".join(bucket.column("keys").to_pylist()), np.uint32))
+        again = np.unique(keys[1:][keys[1:] == keys[:-1]]).astype(np.int64)
+        return pa.table({"key": again + (bucket.column("bucket")[0].as_py() << 32)})
+
+    return (table.select(column).mapInArrow(send, "bucket long, keys binary")
+            .groupBy("bucket").applyInArrow(match, "key long"))

@@ -15,16 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.keyfilter import key_bitmap, maybe_in
+from pricelens.llm.keyfilter import key_bitmap, maybe_in, short_keys
 from pricelens.llm.words import Words, hashed_words, lists, window_hashes
 from pricelens.sources.storage import ensure_checkpoint_dir
 
 
-def _short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket number above 32 bits of hash: long enough to find candidates, which are compared later."""
-    return (hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
-
-
 def _windows(part: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of the windows that lie inside one text, their offset in it, and their hashes."""
     lengths = np.diff(part.bounds)
@@ -46,7 +41,7 @@ def repeated_anchors(docs: DataFrame, width: int) -> DataFrame:
             keys, anchors = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
             for part in hashed_words(batch.column(0)):
                 _, place, hashes = _windows(part, width)
-                keys.append(_short_keys(hashes, buckets))
+                keys.append(short_keys(hashes, buckets))
                 anchors.append(place % width == 0)
             keys, anchors = np.concatenate(keys), np.concatenate(anchors)
             # A key's lowest bit is given up to mark anchors, which then sort behind plain windows.
@@ -90,7 +85,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
             for part in hashed_words(batch.column(1)):
                 starts, place, hashes = _windows(part, half)
                 block = place % half == 0
-                met = maybe_in(anchors.value, _short_keys(hashes[block], buckets) >> np.uint64(1))
+                met = maybe_in(anchors.value, short_keys(hashes[block], buckets) >> np.uint64(1))
                 near = np.zeros(len(part.hashes) + 1, np.int32)  # windows that hold a whole anchor found elsewhere
                 at = starts[block][met]
                 np.add.at(near, np.maximum(at - (width - half), 0), 1)
