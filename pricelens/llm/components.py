@@ -17,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     costs one round.  Without links the result is empty.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    both = (links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .distinct().checkpoint())
+    # One pass over the links, whose plan may be long: each gives both of its directions.
+    both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
     while True:
         near = (both.join(labels.withColumnRenamed("id", "b"), "b")

@@ -39,9 +39,8 @@ def set_batch(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([ids, lists(sets), lists(sketches)], ["id", "items", "sketch"])
 
 
-def near_enough(a: str, b: str, words: int, total: Column, percent: int) -> Column:
-    """Whether two sets with ``total`` members in all can be similar, going by their odd slots."""
-    differ = sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(words))
+def near_enough(differ: Column, total: Column, percent: int) -> Column:
+    """Whether two sets with ``total`` members in all can be similar when their odd slots ``differ`` so often."""
     return differ * (100 + percent) <= total * (100 - percent)
 
 
@@ -56,10 +55,11 @@ def similar_pairs(pairs: DataFrame, load_sets: Callable[[DataFrame], DataFrame],
                                          F.col(column).alias(f"{column}_{end}")), end)
         return rows.withColumn("total", F.col("size_a") + F.col("size_b"))
 
-    close = (with_sets(pairs, "sketch")
-             .filter(near_enough("sketch_a", "sketch_b", SKETCH_SLOTS // 64, F.col("total"), percent)).select("a", "b"))
-    return (with_sets(close, "items").select("a", "b", "total", F.size(F.array_intersect("items_a", "items_b")).alias("shared"))
-            .filter(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"))
+    # A loop over the words: written out, the condition is too long for the JVM to compile.
+    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    close = with_sets(pairs, "sketch").filter(near_enough(differ, F.col("total"), percent)).select("a", "b")
+    shared = F.size(F.array_intersect("items_a", "items_b"))
+    return with_sets(close, "items").filter(shared * (100 + percent) >= F.col("total") * percent).select("a", "b")
 
 
 def linked_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -77,8 +77,9 @@ def linked_components(members: DataFrame, load_sets: Callable[[DataFrame], DataF
     shared = postings.select("key", "id").join(pivots, "key").checkpoint()
     facts = members.join(shared.select("id").distinct(), "id", "left_semi").select("id", "size", "required", "parity").checkpoint()
 
+    differ = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(4))
     possible = ((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-                & near_enough("parity_a", "parity_b", 4, F.col("size_a") + F.col("size_b"), percent))
+                & near_enough(differ, F.col("size_a") + F.col("size_b"), percent))
 
     def side(rows: DataFrame, s: str) -> DataFrame:
         return rows.select(*[F.col(c).alias(c if c == "key" else f"{c}_{s}") for c in rows.columns])
