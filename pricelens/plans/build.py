@@ -14,10 +14,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.plans import layers
-from pricelens.plans.layers import PriceModel
+from pricelens.plans import layers, rates
 from pricelens.plans.published import published
-from pricelens.sources.storage import Warehouse, path_exists, read_table, write_table
+from pricelens.sources.storage import Warehouse, read_table, write_table
 from pricelens.sources.tables import read_landed
 
 log = logging.getLogger(__name__)
@@ -69,24 +68,14 @@ def ingest_index_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_fx_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Extend the stored rate history with months only live quotes cover; first write wins.
+    """Extend the landed rate history with months only live quotes cover; first write wins.
 
-    The stored history is seeded from the landed history file on the first run.
-    Later runs append only the months the history lacks, so the table is never
-    overwritten while it is read, a run with no valid new quote leaves it as it
-    was, and a rerun with the same quotes adds nothing.
+    Accepted months are kept from run to run, so a rerun with the same quotes adds nothing and a
+    later quote revises no month.
     """
-    path = Warehouse.for_source(spark, sf_dir).path("bronze", "rates")
-    quotes = read_landed(spark, sf_dir, "fx_quotes")
-    if path_exists(spark, path):
-        history = spark.read.schema(read_landed(spark, sf_dir, "fx_history").schema).parquet(path)
-        fresh = layers.new_quote_months(history, quotes)
-        added = write_table(fresh, path, mode="append") if not fresh.isEmpty() else 0
-    else:
-        landed = read_landed(spark, sf_dir, "fx_history")
-        added = write_table(layers.rate_history_with_quotes(landed, quotes), path)
-    log.info("rate history: %d rows written", added)
-    return read_table(spark, path)
+    history, path = read_landed(spark, sf_dir, "fx_history"), rates.accepted_path(spark, sf_dir)
+    log.info("rate history: %d months added", rates.accept_quotes(history, read_landed(spark, sf_dir, "fx_quotes"), path))
+    return rates.with_accepted_months(history, path)
 
 
 # ---------------------------------------------------------------- silver and gold
@@ -109,7 +98,7 @@ def build_silver_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_silver_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed monthly rates from the history extended with live quotes."""
-    return replace_table(spark, sf_dir, "silver", "rates", PriceModel.from_source(spark, sf_dir).silver_rates)
+    return replace_table(spark, sf_dir, "silver", "rates", layers.silver_rates(rates.rate_history(spark, sf_dir)))
 
 
 def build_dim_region(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.plans import layers
 from pricelens.plans.layers import FACT_COLUMNS, PriceModel
+from pricelens.plans.rates import rate_history
 from pricelens.sources.storage import Warehouse, path_exists, write_table
 from pricelens.sources.tables import Landed, landed_path
 
@@ -166,7 +167,8 @@ class PublishedModel(PriceModel):
             build_id = new_build_id()
             folder = self.warehouse.path("builds", build_id)
             log.info("building published tables under %s", folder)
-            write_layers(PriceModel(self.landed, self.index_rules, self.run_ts), Warehouse(folder))
+            write_layers(PriceModel(self.landed, self.index_rules, self.run_ts, rate_history(self.spark, self.sf_dir)),
+                         Warehouse(folder))
             publish_build(self.spark, self.warehouse, want, build_id)
             _VERIFIED[seen] = (want, folder)
             return folder

@@ -11,36 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelens.plans import layers
-from pricelens.sources.storage import Warehouse, path_exists, write_table
-from pricelens.sources.tables import FX_HISTORY_SCHEMA, FX_QUOTES_SCHEMA, landed_path, read_landed
+from pricelens.plans.rates import accept_quotes, accepted_path, with_accepted_months
+from pricelens.sources.storage import Warehouse
+from pricelens.sources.tables import FX_QUOTES_SCHEMA, landed_path, read_landed
 from pricelens.streaming.landing import read_landing
 
 
-def start_quote_stream(spark: SparkSession, landing: str, history_path: str, checkpoint: str,
+def start_quote_stream(history: DataFrame, landing: str, accepted: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the quote stream; the history at ``history_path`` must already exist."""
-    quotes = read_landing(spark, landing, FX_QUOTES_SCHEMA, max_files_per_trigger)
+    """Start the quote stream; months that ``history`` lacks are stored under ``accepted``."""
+    quotes = read_landing(history.sparkSession, landing, FX_QUOTES_SCHEMA, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        history = spark.read.schema(FX_HISTORY_SCHEMA).parquet(history_path)
-        # At most one new row per calendar month, so the batch's result is
-        # materialized before the append that changes the history it reads.
-        fresh = layers.new_quote_months(history, batch)
-        rows = fresh.collect()
-        if rows:
-            write_table(spark.createDataFrame(rows, fresh.schema), history_path, mode="append")
+        accept_quotes(history, batch, accepted)
 
     return quotes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
 
 
 def stream_fx_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the quote stream over every landed quote, seeding the history from the landed history file."""
-    wh = Warehouse.for_source(spark, sf_dir)
-    history_path = wh.path("streams", "rate_history")
-    if not path_exists(spark, history_path):
-        write_table(read_landed(spark, sf_dir, "fx_history"), history_path)
-    query = start_quote_stream(spark, landed_path(sf_dir, "fx_quotes"), history_path, wh.checkpoint("stream_fx_quotes"))
-    query.awaitTermination()
-    return spark.read.schema(FX_HISTORY_SCHEMA).parquet(history_path)
+    """Run the quote stream over every landed quote and return the landed history with the accepted months."""
+    history, accepted = read_landed(spark, sf_dir, "fx_history"), accepted_path(spark, sf_dir)
+    checkpoint = Warehouse.for_source(spark, sf_dir).checkpoint("quote_months")
+    start_quote_stream(history, landed_path(sf_dir, "fx_quotes"), accepted, checkpoint).awaitTermination()
+    return with_accepted_months(history, accepted)

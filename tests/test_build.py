@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 
 from conftest import assert_same_rows, duck_for
-from pricelens.plans import build
+from landed_fixture import clean_prices, write_landed
+from pricelens.plans import build, rates
 from pricelens.plans.layers import PriceModel
 from pricelens.plans.reference_sql import reference_sql
 
@@ -64,3 +68,17 @@ def test_fx_ingest_is_idempotent(spark, sf, duck):
     assert_same_rows(first, duck, reference_sql("rate_history"))
     again = build.ingest_fx_rates(spark, sf)
     assert_same_rows(again, duck, reference_sql("rate_history"))
+
+
+def test_rate_history_survives_a_stopped_write_and_grows_with_landed_months(spark, scratch):
+    root = os.path.join(scratch, "growing_rates")
+    january = (dt.date(2020, 1, 1), 2020, 1, "Jan", 50.0, 21, "bsp_historical_file")
+    march = (dt.date(2020, 3, 1), 2020, 3, "Mar", 52.0, 22, "bsp_historical_file")
+    write_landed(spark, root, clean_prices(), history=[january])
+    # A first run that stopped before its file was in place leaves only this folder.
+    os.makedirs(os.path.join(rates.accepted_path(spark, root).removeprefix("file:"), "_temporary"))
+    assert {r["month"]: r["usd_php_rate"] for r in build.ingest_fx_rates(spark, root).collect()} == {1: 50.0, 2: 51.2346}
+    write_landed(spark, root, clean_prices(), history=[january, march])
+    want = {1: 50.0, 2: 51.2346, 3: 52.0}
+    assert {r["month"]: r["usd_php_rate"] for r in build.ingest_fx_rates(spark, root).collect()} == want
+    assert {r["rate_month"]: r["usd_php_rate"] for r in build.build_silver_rates(spark, root).collect()} == want

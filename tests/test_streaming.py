@@ -7,11 +7,11 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_for
+from pricelens.plans.rates import with_accepted_months
 from pricelens.plans.reference_sql import reference_sql
 from pricelens.sources.tables import read_landed
 from pricelens.streaming.fx_quotes import start_quote_stream
 from pricelens.streaming.price_files import start_price_stream
-from pricelens.sources.storage import write_table
 
 
 def _land(spark, df, folder, name):
@@ -47,15 +47,14 @@ def test_quote_stream_matches_batch_history(spark, small, scratch):
     cut = len(ordered) // 2
     early = spark.createDataFrame(ordered[:cut], quotes.schema)
     late = spark.createDataFrame(ordered[cut:], quotes.schema)
-    history = os.path.join(folder, "history")
-    write_table(read_landed(spark, small, "fx_history"), history)
+    history, accepted = read_landed(spark, small, "fx_history"), os.path.join(folder, "accepted")
     ck = os.path.join(folder, "ck")
     _land(spark, early, folder, "q1")
-    start_quote_stream(spark, os.path.join(folder, "landing"), history, ck).awaitTermination()
+    start_quote_stream(history, os.path.join(folder, "landing"), accepted, ck).awaitTermination()
     _land(spark, late, folder, "q2")
-    start_quote_stream(spark, os.path.join(folder, "landing"), history, ck).awaitTermination()
-    start_quote_stream(spark, os.path.join(folder, "landing"), history, ck).awaitTermination()
-    assert_same_rows(spark.read.parquet(history), duck_for(small), reference_sql("rate_history"))
+    start_quote_stream(history, os.path.join(folder, "landing"), accepted, ck).awaitTermination()
+    start_quote_stream(history, os.path.join(folder, "landing"), accepted, ck).awaitTermination()
+    assert_same_rows(with_accepted_months(history, accepted), duck_for(small), reference_sql("rate_history"))
 
 
 def test_stream_jobs_over_landed_tables(spark, small):
