@@ -55,9 +55,10 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     hist = _long_values(df, cols).filter(F.col("value").isNotNull()) \
-        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = hist.repartitionByRange(parts, "column_name", "value").withColumn("pid", F.spark_partition_id())
+    # Stored with its partition numbers: range bounds are sampled, so a second evaluation could number rows differently.
+    ranged = hist.repartitionByRange(parts, "column_name", "value").withColumn("pid", F.spark_partition_id()).checkpoint()
     w_in = Window.partitionBy("pid", "column_name").orderBy("value") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = ranged.withColumn("cum_in", F.sum("cnt").over(w_in))
