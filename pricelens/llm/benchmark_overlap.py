@@ -47,18 +47,22 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
             .mapInArrow(sign, "item_id long, words array<long>, seeds array<long>"))
 
 
-def best_overlap(a: np.ndarray, b: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """The aligned stretch with most agreement: its start in ``a``, its length, and equal words in it.
+def longest_overlap(a: np.ndarray, b: np.ndarray, shift: int) -> tuple[int, int, int]:
+    """The longest aligned stretch with four fifths equal words: its start in ``a``, its length, and equal words in it.
 
-    ``b`` begins at word ``shift`` of ``a``. A differing word costs as much as four equal ones bring,
-    so at least four fifths of the stretch agree.
+    ``b`` begins at word ``shift`` of ``a``. The stretch begins and ends with an equal word.
     """
     low, high = max(0, shift), min(len(a), shift + len(b))
     equal = a[low:high] == b[low - shift:high - shift]
+    at = np.flatnonzero(equal)
+    if not len(at):
+        return low, 0, 0
+    # Four fifths are equal where the sum of +1 for equal and -4 for other words is not negative.
     sums = np.concatenate(([0], np.cumsum(np.where(equal, 1, -4))))
-    rises = sums - np.minimum.accumulate(sums)
-    end = int(np.argmax(rises))
-    start = int(np.argmin(sums[:end + 1]))
+    lowest = np.minimum.accumulate(sums[at])
+    starts = at[np.searchsorted(-lowest, -sums[at + 1])]  # the first start whose sum is no higher than the end's
+    best = int(np.argmax(at + 1 - starts))
+    start, end = int(starts[best]), int(at[best]) + 1
     return low + start, end - start, int(equal[start:end].sum())
 
 
@@ -117,7 +121,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_words: int = 12
             names = ["doc_id", "item_id", "start", "length", "equal_words"]
             rows = []
             for doc_id, first, item_id, shift, words, item in zip(*(c.to_pylist() for c in batch.columns)):
-                start, length, equal = best_overlap(np.array(words), np.array(item), shift)
+                start, length, equal = longest_overlap(np.array(words), np.array(item), shift)
                 if length >= min_words:
                     rows.append((doc_id, item_id, first + start, length, equal))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 5)], names)
