@@ -19,8 +19,8 @@ from pricelens.llm.linking import SETS, linked_components, odd_slots, set_batch
 from pricelens.llm.words import distinct, mix, window_hashes
 from pricelens.sources.storage import ensure_checkpoint_dir
 
-SHINGLE = 8
-BANDS, ROWS = 8, 3  # finds a pair of similarity 0.8 with probability 0.997
+SHINGLE = 5  # one changed character leaves lines of 49 characters or more similar
+BANDS, ROWS = 11, 4  # finds a pair of similarity 0.8 with probability 0.997
 SLICE_CHARACTERS = 1 << 20
 BROADCAST_LINES = 500_000  # 16 bytes each
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -163,7 +163,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     ``docs`` needs ``doc_id`` (unique long) and ``text``; all its columns are returned, ``n_chars``, if
     there, fitted to the new text, and the number of removed lines as ``n_lines_removed``.  Lines are
-    similar when their sets of 8-character shingles reach a Jaccard similarity of ``percent`` / 100;
+    similar when their sets of 5-character shingles reach a Jaccard similarity of ``percent`` / 100;
     shorter lines only when equal.  Blank lines and NULL texts are left as they are; a document all of
     whose lines are repeats keeps an empty text.
     """
