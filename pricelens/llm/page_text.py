@@ -1,8 +1,8 @@
 """Extract the main text of web pages, without what a site repeats on its pages.
 
 Every element subtree is hashed.  Spark counts on how many pages of a host each one occurs, and
-subtrees found on most of them are the site's template and are removed, together with parts whose
-tags or class names mark them as menus, adverts, forms and the like.
+subtrees found around many different articles are the site's template and are removed, together with
+parts whose tags or class names mark them as menus, adverts, forms and the like.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ NOT_TEXT = set("nav header footer aside form button select dialog menu head".spl
 NOT_TEXT_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
                      "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination "
                      "popup promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# What follows one of these in a name says how the part looks, not what it is: with-sidebar, page-no-footer.
+LAYOUT_WORDS = set("no not has with without".split())
+# The header of one of these holds its headline: entry-header.
+HEADLINE_OF = set("article content entry page post section story table".split())
 CLOSED_BY = {"p": set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
                       "section table ul".split()), "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -44,8 +48,13 @@ def marked(attributes: str) -> bool:
     """Whether a class, id or role names a part that is not main text."""
     for values in _NAMES.findall(attributes):
         for name in "".join(values).lower().split():
-            if name in NOT_TEXT_NAMES or NOT_TEXT_NAMES & set(re.split(r"[-_]", name)[:1]):
-                return True
+            before = ""
+            for part in re.split(r"[-_]+", name):
+                if part in LAYOUT_WORDS:
+                    break
+                if part in NOT_TEXT_NAMES and not (part == "header" and before in HEADLINE_OF):
+                    return True
+                before = part
     return False
 
 
