@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.benchmark_overlap import benchmark_matches
+from pricelens.llm.fingerprints import fingerprint_components
 from pricelens.llm.fuzzy_lines import remove_repeated_lines
 from pricelens.llm.language_id import identify_languages, learn_languages
 from pricelens.llm.ngram_join import document_components
@@ -76,3 +77,8 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents with one line left of every group of similar lines."""
     return remove_repeated_lines(table(spark, source_dir, "documents")).select("doc_id", "text", "n_lines_removed")
+
+
+def similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents whose 64-bit fingerprints differ in four bits or fewer, as components."""
+    return fingerprint_components(table(spark, source_dir, "documents"), distance=4)
