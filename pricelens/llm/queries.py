@@ -14,6 +14,7 @@ from pricelens.llm.language_id import identify_languages, learn_languages
 from pricelens.llm.ngram_join import document_components
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.page_text import extract_main_text
+from pricelens.llm.ranked_search import search_documents
 from pricelens.llm.repeated_passages import remove_repeated_passages
 from pricelens.llm.shards import shard_documents
 from pricelens.llm.text_quality import judge_documents
@@ -82,3 +83,8 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
 def similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents whose 64-bit fingerprints differ in four bits or fewer, as components."""
     return fingerprint_components(table(spark, source_dir, "documents"), distance=4)
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), best=50)

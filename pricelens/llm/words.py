@@ -78,10 +78,13 @@ def text_slices(text: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def hashed_words(text: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Hash all words of a text column, some whole texts at a time. ``lower`` folds A-Z first."""
+def hashed_words(text: pa.Array, lower: bool = False, gaps: np.ndarray = _IS_SPACE) -> Iterator[Words]:
+    """Hash all words of a text column, some whole texts at a time.
+
+    ``lower`` folds A-Z first; ``gaps`` says for each byte value whether it stands between words.
+    """
     for first, data, offsets in text_slices(text):
-        solid = ~_IS_SPACE[data]
+        solid = ~gaps[data]
         cut = np.zeros(len(data) + 1, bool)
         cut[offsets] = True
         before, after = np.ones(len(data), bool), np.ones(len(data), bool)
