@@ -18,6 +18,7 @@ from pricelens.llm.ranked_search import search_documents
 from pricelens.llm.repeated_passages import remove_repeated_passages
 from pricelens.llm.shards import shard_documents
 from pricelens.llm.text_quality import judge_documents
+from pricelens.llm.token_alignment import align_tokenizers
 from pricelens.llm.token_counts import count_tokens
 
 
@@ -88,3 +89,9 @@ def similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fifty documents that match each benchmark item best."""
     return search_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), best=50)
+
+
+def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary correspond in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(table(spark, source_dir, "documents"), *files)
