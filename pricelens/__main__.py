@@ -1,5 +1,6 @@
 """Command line: run a pipeline job over a folder of landed tables.
 
+    python -m pricelens land /data/landed --raw /data/raw
     python -m pricelens monthly-refresh /data/landed
     python -m pricelens publish /data/landed
     python -m pricelens checks /data/landed
@@ -22,21 +23,26 @@ from pricelens.operators.quality import DataChecksFailed
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="pricelens")
-    parser.add_argument("job", choices=["monthly-refresh", "publish", "checks", "incremental", "stream-prices",
+    parser.add_argument("job", choices=["land", "monthly-refresh", "publish", "checks", "incremental", "stream-prices",
                                         "stream-quotes", "export"])
     parser.add_argument("landed", help="folder holding price_rows, sheet_cells, fx_history and fx_quotes")
+    parser.add_argument("--raw", help="folder of raw files to land (price CSVs, workbooks, rates/, quotes/)")
     parser.add_argument("--delivery", type=int, help="delivery month YYYYMM for the incremental refresh")
     parser.add_argument("--warehouse", help="warehouse root (default: the session's setting)")
     args = parser.parse_args(argv)
+    if args.job == "land" and not args.raw:
+        parser.error("land needs --raw")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     builder = SparkSession.builder.appName(f"pricelens-{args.job}")
     if args.warehouse:
         builder = builder.config("spark.pricelens.warehouse", args.warehouse)
     spark = builder.getOrCreate()
-    from pricelens.plans import checks, refresh
+    from pricelens.plans import checks, landing, refresh
     from pricelens.streaming import fx_quotes, price_files
     try:
-        if args.job == "monthly-refresh":
+        if args.job == "land":
+            print(landing.land(spark, args.raw, args.landed))
+        elif args.job == "monthly-refresh":
             refresh.monthly_refresh(spark, args.landed, raise_on_failure=True).show(truncate=False)
         elif args.job == "publish":
             row = refresh.publish_if_valid(spark, args.landed).first()

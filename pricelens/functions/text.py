@@ -35,13 +35,15 @@ def trim_whitespace(c: Column | str) -> Column:
 
 def title_words(c: Column | str) -> Column:
     """First letter of each white-space separated word upper-case, the rest lower-case."""
-    return F.initcap(_col(c))
+    # Spaces alone start a new word for initcap, so other white space gets one behind it for the while.
+    spaced = F.regexp_replace(_col(c), f"([{WHITESPACE.replace(' ', '')}])", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), f"([{WHITESPACE.replace(' ', '')}]) ", "$1")
 
 
 def parse_number(c: Column | str) -> Column:
     """Parse text as a finite double; anything else (``NaN``, ``abc``, empty) is NULL."""
     text = trim_whitespace(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(text.rlike(NUMBER_PATTERN), F.nullif(F.nullif(text.try_cast("double"), F.lit(float("inf"))), F.lit(float("-inf"))))
 
 
 def parse_iso_date(c: Column | str) -> Column:

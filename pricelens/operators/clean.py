@@ -117,3 +117,12 @@ def dedupe_rows(df: DataFrame, keys: Sequence[str], keep: Sequence[str], count_a
     picked = F.min(F.struct(*[F.col(c) for c in keep])).alias("_kept")
     out = df.groupBy(*keys).agg(picked, F.count(F.lit(1)).alias(count_as))
     return out.select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in keep], count_as)
+
+
+def split_rejected(rows: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
+    """The rows that no rule rejects, and the others with the ``reason`` of the first rule that applies.
+
+    A rule whose condition is NULL does not apply, so every row is in exactly one of the two.
+    """
+    reason = F.coalesce(*[F.when(condition, F.lit(name)) for name, condition in rules])
+    return rows.filter(reason.isNull()), rows.withColumn("reason", reason).filter("reason is not null")

@@ -4,9 +4,9 @@ The model follows Taylor and Letham, "Forecasting at Scale" (2018), in its
 multiplicative form: ``y = g(t) * (1 + s(t) + beta * x) + noise`` with a
 piecewise-linear trend ``g`` whose slope changes at up to 25 changepoints in
 the first 80% of the history (Laplace prior, scale 0.3), a yearly Fourier
-seasonality of order up to 10 (normal prior, scale 10; the order is capped
-where the observed yearly phases cannot identify more) and optional standardized
-regressors (normal prior, scale 10).  The MAP fit alternates penalized least
+seasonality of order 5 (normal prior, scale 10; the most that monthly data can
+tell apart) for series of two years or more, and optional standardized regressors
+ (normal prior, scale 10).  The MAP fit alternates penalized least
 squares for the trend and for the multiplicative terms, with iteratively
 reweighted ridge penalties standing in for the Laplace prior.  Intervals are
 quantiles of simulated futures: new changepoints drawn at the historical rate
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import sys
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 YEAR_DAYS = 365.25
+SEASON_DAYS = 690  # from the first month of a year to the last of the next
 
 # Ship this module's code with the grouped fit, so Python workers need only
 # NumPy and pandas, not this package.
@@ -47,7 +48,7 @@ class ForecastSpec:
     changepoint_prior: float = 0.3
     n_changepoints: int = 25
     changepoint_range: float = 0.8
-    yearly_order: int = 10
+    yearly_order: int = 5
     seasonality_prior: float = 10.0
     regressor_prior: float = 10.0
     interval_width: float = 0.95
@@ -94,11 +95,8 @@ def fit_predict(ds: pd.Series, y: pd.Series, x: np.ndarray | None, future_ds: pd
     n_cp = max(0, min(spec.n_changepoints, n_hist - 1))
     cps = t[np.round(np.linspace(0, n_hist - 1, n_cp + 1)).astype(int)[1:]] if n_cp > 0 else np.zeros(0)
 
-    # Harmonics near half the number of distinct yearly phases alias each other and
-    # swing between the sampled phases, so the order is capped at a quarter of
-    # the phases (three harmonics for monthly data, the full order for weekly).
-    phases = len(np.unique(np.round((hist_days % YEAR_DAYS) / 7.0)))
-    order = max(0, min(spec.yearly_order, phases // 4))
+    # Within less than two years a season cannot be told from a change of trend.
+    order = spec.yearly_order if hist_days.max() - day0 >= SEASON_DAYS else 0
     seas = _fourier(hist_days, order)
     if x is not None and x.shape[1]:
         mu, sd = x.mean(axis=0), x.std(axis=0)
@@ -197,7 +195,7 @@ def forecast(series: DataFrame, by: Sequence[str] = (), ds: str = "ds", y: str =
     Rows with a NULL target, or a NULL regressor when regressors are used, are
     left out of the fit.  Future dates are the ``horizon`` month starts after
     the last date; the future value of each regressor is its last observed
-    value.  A series with fewer than two points yields no rows.
+    value.  A series of one point keeps that row, without a forecast.
     """
     by = list(by)
     key_types = [(k, series.schema[k].dataType) for k in by]
@@ -210,9 +208,10 @@ def forecast(series: DataFrame, by: Sequence[str] = (), ds: str = "ds", y: str =
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(ds).reset_index(drop=True)
-        if len(pdf) < 2:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
         key = [pdf[k].iloc[0] for k in by]
+        if len(pdf) < 2:
+            row = dict(zip(by, key)) | {"ds": pdf[ds].iloc[0], "y": pdf[y].iloc[0], "is_future": False}
+            return pd.DataFrame([row], columns=[f.name for f in schema.fields])
         x = pdf[regs].to_numpy(dtype=float) if regs else None
         future = _month_starts_after(pd.Timestamp(pdf[ds].iloc[-1]), spec.horizon)
         fx = np.repeat(x[-1:], len(future), axis=0) if regs else None
@@ -233,12 +232,53 @@ def forecast(series: DataFrame, by: Sequence[str] = (), ds: str = "ds", y: str =
 
 
 def forecast_summary(fc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per forecast: last actual date and value, mean ``yhat`` over future dates, and their change."""
+    """Per forecast: last actual date and value, mean ``yhat`` over future dates, and their change.
+
+    Series without a forecast are left out.
+    """
     hist = F.when(~F.col("is_future") & F.col("y").isNotNull(), F.struct("ds", "y"))
     aggs = [F.max(hist).alias("_last"), F.avg(F.when(F.col("is_future"), F.col("yhat"))).alias("future_mean"),
             F.count(F.when(F.col("is_future"), 1)).alias("future_months")]
     g = fc.groupBy(*by).agg(*aggs) if by else fc.agg(*aggs)
-    return g.select(*by, F.col("_last.ds").alias("last_actual_date"), F.col("_last.y").alias("last_actual"),
+    return g.filter(F.col("future_months") > 0).select(*by, F.col("_last.ds").alias("last_actual_date"), F.col("_last.y").alias("last_actual"),
                     "future_mean", F.col("future_months").cast("bigint"),
                     F.when(F.col("_last.y") != 0, (F.col("future_mean") / F.col("_last.y") - 1) * 100)
                     .alias("pct_change"))
+
+
+def backtest(series: DataFrame, regressors: Mapping[str, Sequence[str]], spec: ForecastSpec = ForecastSpec(),
+             min_points: int = 12, months: int = 12) -> DataFrame:
+    """Forecast the months after each year's end from what was known then, and compare with what came.
+
+    ``series`` has one row per date: ``ds``, ``y`` and the regressors.  ``regressors`` names the models and
+    what each one uses beside the dates.  Cutoffs are the last date of every year with ``min_points`` rows up to
+    it and one in the ``months`` after it.  A fit sees no row after its cutoff, and the last known regressor
+    is held.  A model with fewer than ``min_points`` usable rows has NULL forecasts.
+    """
+    used = list(dict.fromkeys(r for names in regressors.values() for r in names))
+    rows = series.select("ds", "y", *used).filter("ds is not null and y is not null")
+    cutoffs = rows.groupBy(F.year("ds").alias("year")).agg(F.max("ds").alias("cutoff"))
+    last = cutoffs.agg(F.max("year")).first()[0]
+    # A date matters to the cutoffs of its own year, all later ones, and the one before.
+    years = F.sequence(F.year("ds") - 1, F.greatest(F.year("ds"), F.lit(last)))
+    fits = (rows.withColumn("year", F.explode(years)).join(cutoffs, "year").filter(F.col("ds") <= F.add_months("cutoff", months))
+            .withColumn("model", F.explode(F.array(*[F.lit(m) for m in regressors]))))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("ds")
+        model, cutoff = rows["model"].iloc[0], rows["cutoff"].iloc[0]
+        names = list(regressors[model])
+        known, later = rows[rows.ds <= cutoff], rows[rows.ds > cutoff]
+        if len(known) < min_points or later.empty:
+            return pd.DataFrame(columns=["model", "cutoff", "ds", "actual", "last_actual", "forecast", "abs_error"])
+        usable, forecast_values = known.dropna(subset=names), np.full(len(later), np.nan)
+        if len(usable) >= min_points:
+            x = usable[names].to_numpy(float)
+            fitted = fit_predict(usable["ds"], usable["y"], x if names else None, later["ds"],
+                                 np.repeat(x[-1:], len(later), axis=0) if names else None, spec, 0)
+            forecast_values = fitted.loc[fitted.is_future, "yhat"].to_numpy()
+        return pd.DataFrame({"model": model, "cutoff": cutoff, "ds": later["ds"], "actual": later["y"], "last_actual": known["y"].iloc[-1],
+                             "forecast": forecast_values, "abs_error": np.abs(forecast_values - later["y"].to_numpy())})
+
+    return fits.groupBy("model", "cutoff").applyInPandas(
+        compare, "model string, cutoff date, ds date, actual double, last_actual double, forecast double, abs_error double")

@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.operators.clean import split_rejected
 from pricelens.plans import layers, rates
 from pricelens.plans.published import published
 from pricelens.sources.storage import Warehouse, read_table, write_table
@@ -90,6 +91,14 @@ def build_silver_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replace_table(spark, sf_dir, "silver", "prices", layers.silver_prices(up.stored("bronze_prices")))
 
 
+def quarantine_price_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the landed lines that the silver table leaves out, as written and with the reason."""
+    bronze = layers.bronze_prices(read_landed(spark, sf_dir, "price_rows"))
+    _, rejected = split_rejected(bronze, layers.price_rejections())
+    return replace_table(spark, sf_dir, "quarantine", "price_lines", rejected.select(
+        "source_file", "line_no", "obs_date", "adm1_name", "market_name", "item_name", "item_unit", "value", "reason"))
+
+
 def build_silver_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Standardized long index with region names, commodity codes and month numbers."""
     up = published(spark, sf_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import explore
-from pricelens.operators.forecast import ForecastSpec, forecast, forecast_summary as summarize
+from pricelens.operators.forecast import ForecastSpec, backtest, forecast, forecast_summary as summarize
 from pricelens.plans.published import published
 from pricelens.plans.reports import rice_series
 
@@ -116,3 +116,8 @@ def series_forecasts(spark: SparkSession, sf_dir: str, min_points: int = MIN_POI
         .withColumnRenamed("price_date", "ds")
     kept = explore.require_min_periods(series, by, min_points, "points")
     return forecast(kept, by=by, spec=replace(REGIONAL, interval_width=0.90))
+
+
+def forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both rice forecasts refitted at every year's end and compared with the twelve months that followed."""
+    return backtest(_rice(spark, sf_dir), {"base": [], "with_fx": ["bsp_rate"]}, replace(NATIONAL, samples=1), MIN_POINTS)

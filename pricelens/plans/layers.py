@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens import presets
@@ -116,6 +116,15 @@ SILVER_PRICE_COLUMNS = ["price_date", "price_year", "price_month", "region_name"
                         "commodity_name", "unit", "price_type", "price_php", "price_usd", "created_at"]
 
 
+def price_rejections() -> list[tuple[str, Column]]:
+    """Why a landed price line is left out of the silver table, in the order in which reasons are given."""
+    price = parse_number("value")
+    return [("missing date", F.col("obs_date").isNull()),
+            ("missing price", F.coalesce(trim_whitespace("value"), F.lit("")) == ""),
+            ("unreadable price", price.isNull()),
+            ("price not positive", price <= 0)]
+
+
 def silver_prices(bronze: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     """Typed, standardized price rows with a date and a positive price; repeats stay."""
     price = parse_number("value")

@@ -2,7 +2,9 @@
 
 Decoding runs on the executors: ``binaryFile`` lists and reads the matching
 files and ``mapInPandas`` unzips each one with the standard library, so
-workbooks decode in parallel (one file per task; a workbook cannot be split).
+workbooks decode in parallel.  A workbook cannot be split between tasks; its
+sheets are parsed as streams, so memory holds its packed bytes, its shared texts
+and some rows at a time.
 Every later step works on the cell table with ordinary DataFrame operations.
 """
 
@@ -15,10 +17,12 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from urllib.parse import unquote
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.sources.tables import SHEET_CELLS_SCHEMA
@@ -34,10 +38,12 @@ except (ImportError, AttributeError, ValueError):
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_MAIN = f"{{{_NS['m']}}}"
 _R_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 # Built-in number formats that display dates or times (ECMA-376 part 1, 18.8.30).
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+CELLS_AT_ONCE = 100_000
 _EPOCH = dt.datetime(1899, 12, 30)
 
 
@@ -50,8 +56,24 @@ def _col_index(ref: str) -> tuple[int, int]:
     return int(digits) - 1, col - 1
 
 
+def _unescape(text: str) -> str:
+    """Characters that XML cannot hold are written as ``_x000D_``."""
+    return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
+
+
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    return _unescape("".join(t.text or "" for t in node.iter(_MAIN + "t")))
+
+
+def _elements(stream, tag: str, inside: str) -> Iterator[ET.Element]:
+    """The ``tag`` elements of an XML stream one by one; ``inside``, which holds them, is emptied after each."""
+    holder = None
+    for event, element in ET.iterparse(stream, ("start", "end")):
+        if event == "start" and element.tag == _MAIN + inside:
+            holder = element
+        elif event == "end" and element.tag == _MAIN + tag:
+            yield element
+            holder.clear()
 
 
 def _is_date_format(code: str) -> bool:
@@ -59,7 +81,7 @@ def _is_date_format(code: str) -> bool:
     return bool(re.search(r"[ymdhs]", stripped, re.IGNORECASE)) and not re.fullmatch(r"[#0.,%E+\- ]*", stripped)
 
 
-def decode_workbook(name: str, content: bytes) -> list[tuple]:
+def decode_workbook(name: str, content: bytes) -> Iterator[tuple]:
     """All non-empty cells of every sheet: (file, sheet, is_active, row, col, type, text)."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     names = set(zf.namelist())
@@ -70,7 +92,7 @@ def decode_workbook(name: str, content: bytes) -> list[tuple]:
     active = int(view.get("activeTab", "0")) if view is not None else 0
     shared: list[str] = []
     if "xl/sharedStrings.xml" in names:
-        shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
+        shared = [_text(si) for si in _elements(zf.open("xl/sharedStrings.xml"), "si", "sst")]
     date_styles: set[int] = set()
     if "xl/styles.xml" in names:
         styles = ET.fromstring(zf.read("xl/styles.xml"))
@@ -81,12 +103,10 @@ def decode_workbook(name: str, content: bytes) -> list[tuple]:
             fid = int(xf.get("numFmtId", "0"))
             if fid in _DATE_FORMAT_IDS or (fid in custom and _is_date_format(custom[fid])):
                 date_styles.add(i)
-    out = []
     for pos, sheet in enumerate(wb.findall("m:sheets/m:sheet", _NS)):
         target = targets[sheet.get(_R_ID)]
         path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-        root = ET.fromstring(zf.read(path))
-        for c in root.iter(f"{{{_NS['m']}}}c"):
+        for c in (c for row in _elements(zf.open(path), "row", "sheetData") for c in row.iter(_MAIN + "c")):
             row, col = _col_index(c.get("r"))
             kind = c.get("t", "n")
             v = c.find("m:v", _NS)
@@ -98,7 +118,7 @@ def decode_workbook(name: str, content: bytes) -> list[tuple]:
             elif kind == "s":
                 text, ctype = shared[int(v.text)], "s"
             elif kind in ("str", "e"):
-                text, ctype = v.text, "s"
+                text, ctype = _unescape(v.text), "s"
             elif kind == "b":
                 text, ctype = v.text, "b"
             elif kind == "d":
@@ -109,18 +129,17 @@ def decode_workbook(name: str, content: bytes) -> list[tuple]:
                 text, ctype = v.text, "n"
             if text == "" and ctype == "s":
                 continue
-            out.append((name, sheet.get("name"), pos == active, row, col, ctype, text))
-    return out
+            yield name, sheet.get("name"), pos == active, row, col, ctype, text
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in SHEET_CELLS_SCHEMA.fields]
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(decode_workbook(posixpath.basename(path), bytes(content)))
-        out = pd.DataFrame(rows, columns=cols)
-        yield out.astype({"row_idx": "int32", "col_idx": "int32", "is_active": "bool"})
+            cells = decode_workbook(unquote(posixpath.basename(path)), bytes(content))
+            while rows := list(islice(cells, CELLS_AT_ONCE)):
+                out = pd.DataFrame(rows, columns=cols)
+                yield out.astype({"row_idx": "int32", "col_idx": "int32", "is_active": "bool"})
 
 
 def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
@@ -174,29 +193,27 @@ def infer_column_types(cells: DataFrame, header_row: int = 0) -> DataFrame:
                         F.col("non_null").cast("bigint"))
 
 
-SPARK_TYPES = {"INT": "bigint", "DECIMAL(15,2)": "decimal(15,2)", "DATE": "date", "VARCHAR(100)": "string",
-               "VARCHAR(50)": "string"}
+def _typed(raw: Column, sql_type: str, name: str) -> Column:
+    """A cell's text as a value of its column's type; a value that does not fit stops the job."""
+    if sql_type == "INT":  # whole numbers may be written as 5.0
+        number = raw.try_cast("decimal(38,10)")
+        value = F.when(number == number.try_cast("bigint"), number.try_cast("bigint"))
+    elif sql_type == "DECIMAL(15,2)":
+        value = raw.try_cast("decimal(15,2)")
+    elif sql_type == "DATE":
+        value = F.try_to_date(raw, "yyyy-MM-dd")
+    else:
+        return raw
+    misfit = F.raise_error(F.concat(F.lit(f"{name}: no {sql_type} can hold "), raw))
+    return F.when(raw.isNotNull() & value.isNull(), misfit).otherwise(value)
 
 
-def read_workbook_table(cells: DataFrame, source_file: str, types: list[tuple[int, str, str]],
-                        header_row: int = 0) -> DataFrame:
-    """One plain sheet as a table: one row per record, one typed column per header cell.
+def read_workbook_table(cells: DataFrame, types: list[tuple[int, str, str]], header_row: int = 0) -> DataFrame:
+    """One plain sheet as a table: one row per record, its position ``row_idx`` and a typed column per header cell.
 
-    ``types`` lists ``(col_idx, column_name, sql_type)``; missing cells are NULL.
+    ``cells`` are those of one sheet.  ``types`` lists ``(col_idx, name, sql_type)`` with names that differ;
+    missing and empty cells are NULL.  Texts are kept whole and booleans are ``1`` and ``0``.
     """
-    body = cells.filter((F.col("source_file") == source_file) & (F.col("row_idx") > header_row))
-    positions = [c for c, _, _ in types]
-    wide = body.groupBy("row_idx").pivot("col_idx", positions).agg(F.first("cell_text"))
-    cols = []
-    for col_idx, name, sql_type in types:
-        raw = F.col(f"`{col_idx}`")
-        if sql_type == "VARCHAR(100)":
-            value = F.when(raw == "1", F.lit("True")).when(raw == "0", F.lit("False")).otherwise(raw)
-        elif sql_type == "DATE":
-            value = F.try_to_date(raw, "yyyy-MM-dd")
-        elif sql_type == "INT":  # whole numbers may be written as 5.0
-            value = raw.try_cast("decimal(38,6)").try_cast("bigint")
-        else:
-            value = raw.try_cast(SPARK_TYPES[sql_type])
-        cols.append(value.alias(name))
-    return wide.select(*cols)
+    body = cells.filter((F.col("row_idx") > header_row) & (F.col("cell_text") != ""))
+    wide = body.groupBy("row_idx").pivot("col_idx", [c for c, _, _ in types]).agg(F.first("cell_text"))
+    return wide.select("row_idx", *[_typed(F.col(f"`{c}`"), sql_type, name).alias(name) for c, name, sql_type in types])

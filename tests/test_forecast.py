@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_for
-from pricelens.operators.forecast import ForecastSpec, fit_predict, forecast, forecast_summary
+from pricelens.operators.forecast import ForecastSpec, backtest, fit_predict, forecast, forecast_summary
 from pricelens.plans import forecasts
 from pricelens.plans.reference_sql import reference_sql
 
@@ -85,3 +85,47 @@ def test_forecast_jobs_run(spark, sf):
     assert bounds == 0
     islands = forecasts.island_rice_forecasts(spark, sf).select("island_group").distinct().count()
     assert islands >= 1
+
+
+def _planted_prices(n: int = 96) -> list[tuple]:
+    """A rising line times a yearly pattern without noise, and a rate known from the third year on."""
+    pattern = [1.0, 1.04, 0.95, 0.9, 1.08, 1.12, 1.0, 0.93, 0.97, 1.05, 1.1, 0.86]
+    return [(dt.date(2015 + k // 12, k % 12 + 1, 15), (40 + 0.4 * k) * pattern[k % 12], 45.0 + k % 7 if k >= 24 else None) for k in range(n)]
+
+
+def test_backtest_predicts_held_out_months(spark):
+    rows = _planted_prices()
+    got = backtest(spark.createDataFrame(rows, "ds date, y double, rate double"), {"base": [], "with_rate": ["rate"]}, ForecastSpec(samples=1)).collect()
+    assert {r.cutoff for r in got} == {dt.date(y, 12, 15) for y in range(2015, 2022)}
+    assert len(got) == 2 * 7 * 12
+    prices = {ds: y for ds, y, _ in rows}
+    for r in got:
+        assert r.actual == prices[r.ds] and r.last_actual == prices[r.cutoff]
+        assert (r.forecast is None) == (r.model == "with_rate" and r.cutoff < dt.date(2017, 12, 15))
+        if r.cutoff >= dt.date(2017, 12, 15):  # 36 months or more
+            assert r.model == "with_rate" or r.abs_error < 0.05 * r.actual
+
+
+def test_backtest_sees_no_later_row(spark):
+    rows = _planted_prices(60)
+    changed = [(ds, y * (3 if ds > dt.date(2017, 12, 15) else 1), x if x is None or ds <= dt.date(2017, 12, 15) else 99.0) for ds, y, x in rows]
+    first, second = ({(r.model, r.cutoff, r.ds): r.forecast for r in backtest(
+        spark.createDataFrame(x, "ds date, y double, rate double"), {"base": [], "with_rate": ["rate"]}, ForecastSpec(samples=1)).collect()
+        if r.cutoff <= dt.date(2017, 12, 15)} for x in (rows, changed))
+    assert first == second and len(first) == 2 * 3 * 12
+
+
+def test_planted_components_are_found_again(spark):
+    """Trend and season of a planted series, in the held-out year as well."""
+    rows = [(ds, y) for ds, y, _ in _planted_prices()]
+    got = forecast(spark.createDataFrame(rows, "ds date, y double"), spec=ForecastSpec(samples=50)).collect()
+    for r in got:
+        months = (r.ds.year - 2015) * 12 + r.ds.month - 1 + (r.ds.day - 15) / 30
+        assert r.trend == pytest.approx(40 + 0.4 * months, rel=0.03)
+        if not r.is_future:
+            assert r.yhat == pytest.approx(r.y, rel=0.03) and 1 + r.yearly == pytest.approx(r.y / (40 + 0.4 * months), abs=0.03)
+
+
+def test_series_of_one_point_is_kept(spark):
+    got = forecast(spark.createDataFrame([("a", dt.date(2020, 1, 15), 10.0)], "g string, ds date, y double"), by=["g"]).collect()
+    assert [(r.g, r.y, r.is_future, r.yhat) for r in got] == [("a", 10.0, False, None)]
