@@ -6,7 +6,7 @@ together, their exact Jaccard similarity decides, and of each connected group on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -14,15 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.keyfilter import key_bitmap, maybe_in, repeated_keys, short_keys
-from pricelens.llm.linking import SETS, linked_components, odd_slots, set_batch
-from pricelens.llm.words import distinct, mix, window_hashes
+from pricelens.llm.keyfilter import bucket_count, key_bitmap, maybe_in, repeated_keys, short_keys
+from pricelens.llm.linking import linked_components, odd_slots
+from pricelens.llm.tables import stored
+from pricelens.llm.words import distinct, lists, mix
 from pricelens.sources.storage import ensure_checkpoint_dir
 
 SHINGLE = 5  # one changed character leaves lines of 49 characters or more similar
 BANDS, ROWS = 11, 4  # finds a pair of similarity 0.8 with probability 0.997
 SLICE_CHARACTERS = 1 << 20
+PAIRS_AT_ONCE = 2048
 BROADCAST_LINES = 500_000  # 16 bytes each
+_PLACES = np.random.default_rng(5).integers(1, 1 << 62, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -43,11 +46,26 @@ def _line_hashes(lines: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray
         inside = np.ones(len(codes), bool)
         for k in range(1, SHINGLE):
             inside[ends - k] = False
-        hashes = window_hashes(mix(codes.astype(np.uint64)), SHINGLE)[inside[:len(codes) - SHINGLE + 1]]
-        yield first, hashes, np.concatenate(([0], np.cumsum(lengths - SHINGLE + 1)))
+        wide, starts = codes.astype(np.uint64), len(codes) - SHINGLE + 1
+        sums = np.zeros(starts, np.uint64)
+        for k, weight in enumerate(_PLACES):
+            sums += wide[k:k + starts] * weight
+        yield first, mix(sums[inside[:starts]]), np.concatenate(([0], np.cumsum(lengths - SHINGLE + 1)))
         first = last
 
 
+def _bands(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The band keys of each line: equal for lines whose smallest hashes agree in a whole band."""
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    bands = np.zeros((len(starts), BANDS), np.uint64)
+    for b in range(BANDS):
+        key = np.full(len(starts), b, np.uint64)
+        for m in _MULTIPLIERS[b * ROWS:(b + 1) * ROWS]:
+            key = mix(key ^ np.minimum.reduceat(short * m, starts).astype(np.uint64)) + np.uint64(1)
+        bands[:, b] = key
+    return bands
+
+
 def _facts(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many different shingles each line has, and their ``odd_slots``."""
     lines = len(bounds) - 1
@@ -64,74 +82,89 @@ def _text_lines(text: str | None) -> list[tuple[int, str, int]]:
             for k, line in enumerate((text or "").split("\n")) if line and not line.isspace()]
 
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, ids, sizes, bands, parity``: one row per document, with an entry for each line that has text."""
+def band_keys(docs: DataFrame) -> DataFrame:
+    """``bands``: the band keys of all lines, some texts in a row."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_text_lines(text) for text in batch.column(1).to_pylist()]
-            lines = [line for of_text in found for _, line, _ in of_text]
-            sizes = np.zeros(len(lines), np.int64)
-            bands, parity = np.zeros((len(lines), BANDS), np.uint64), np.zeros((len(lines), 4), np.uint64)
-            for first, hashes, bounds in _line_hashes(lines):
-                part, starts = slice(first, first + len(bounds) - 1), bounds[:-1]
-                sizes[part], parity[part] = _facts(hashes, bounds)
-                short = (hashes >> np.uint64(32)).astype(np.uint32)
-                lows = [np.minimum.reduceat(short * m, starts).astype(np.uint64) for m in _MULTIPLIERS]
-                for b in range(BANDS):
-                    key = np.full(len(starts), b, np.uint64)
-                    for low in lows[b * ROWS:(b + 1) * ROWS]:
-                        key = mix(key ^ low) + np.uint64(1)
-                    bands[part, b] = key
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-
-            def per_line(values: np.ndarray | list[int]) -> pa.Array:
-                return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64()))
-
-            nested = [pa.ListArray.from_arrays(pa.array(ends), pa.ListArray.from_arrays(
-                pa.array(np.arange(len(lines) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.view(np.int64).ravel()))) for x in (bands, parity)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), per_line([k for of_text in found for k, _, _ in of_text]),
-                 per_line([i for of_text in found for _, _, i in of_text]), per_line(sizes), *nested],
-                ["doc_id", "at", "ids", "sizes", "bands", "parity"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, at array<long>, ids array<long>, sizes array<long>, bands array<array<long>>, parity array<array<long>>")
-
-
-def lines_with_company(table: DataFrame) -> DataFrame:
-    """``doc_id, line, id, size, keys, parity``: the lines of a ``line_table`` that share a band, and which bands.
-
-    Most lines of a corpus resemble no other and end here.
+            lines = [line for text in batch.column(0).to_pylist() for _, line, _ in _text_lines(text)]
+            for _, hashes, bounds in _line_hashes(lines):
+                yield pa.RecordBatch.from_arrays([lists([_bands(hashes, bounds[:-1]).ravel()])], ["bands"])
+
+    return docs.select("text").mapInArrow(sign, "bands array<long>")
+
+
+def lines_with_company(docs: DataFrame) -> DataFrame:
+    """``doc_id, line, id, size, keys, parity``: the lines that share a band with another one, and which bands.
+
+    Most lines of a corpus resemble no other.  They are found by their band keys, which are computed
+    twice rather than stored, as they take more room than the text.
     """
-    buckets = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = key_bitmap(repeated_keys(table, "bands", buckets), "key")
+    buckets = bucket_count(docs)
+    shared = key_bitmap(repeated_keys(band_keys(docs), "bands", buckets), "key")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_id, at, ids, sizes, bands, parity = batch.columns
-            bands = bands.flatten().flatten().to_numpy()
-            hit = maybe_in(shared.value, short_keys(bands.view(np.uint64), buckets)).reshape(-1, BANDS)
-            rows = np.flatnonzero(hit.any(axis=1))
-            ends = np.concatenate(([0], np.cumsum(hit[rows].sum(axis=1)))).astype(np.int32)
-            keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[hit.ravel()]))
-            owner = np.repeat(np.arange(batch.num_rows), at.value_lengths().to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [doc_id.take(pa.array(owner[rows])), *(x.flatten().take(pa.array(rows)) for x in (at, ids, sizes)), keys,
-                 parity.flatten().take(pa.array(rows))], ["doc_id", "line", "id", "size", "keys", "parity"])
-
-    return table.mapInArrow(choose, "doc_id long, line long, id long, size long, keys array<long>, parity array<long>")
+            found = [(doc_id, *line) for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)) for line in _text_lines(text)]
+            for first, hashes, bounds in _line_hashes([line for _, _, line, _ in found]):
+                bands = _bands(hashes, bounds[:-1])
+                hit = maybe_in(shared.value, short_keys(bands.ravel(), buckets)).reshape(-1, BANDS)
+                rows = np.flatnonzero(hit.any(axis=1))
+                if not len(rows):
+                    continue
+                wanted = np.repeat(hit.any(axis=1), np.diff(bounds))
+                sizes, parity = _facts(hashes[wanted], np.concatenate(([0], np.cumsum(np.diff(bounds)[rows]))))
+                doc_ids, at, _, ids = zip(*(found[first + k] for k in rows.tolist()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids, pa.int64()), pa.array(at, pa.int64()), pa.array(ids, pa.int64()), pa.array(sizes),
+                     lists([keys[h] for keys, h in zip(bands[rows], hit[rows])]), lists(list(parity))],
+                    ["doc_id", "line", "id", "size", "keys", "parity"])
+
+    return docs.select("doc_id", "text").mapInArrow(choose, "doc_id long, line long, id long, size long, keys array<long>, parity array<long>")
+
+
+def _similar(a: list[str], b: list[str], percent: int) -> np.ndarray:
+    """Which pairs of lines have shingle sets with a Jaccard similarity of ``percent`` / 100."""
+    room = np.uint64(64 - max(1, len(a).bit_length()))  # bits of hash left beside the number of the pair
+
+    def members(lines: list[str]) -> np.ndarray:
+        parts = []
+        for first, hashes, bounds in _line_hashes(lines):
+            owner = np.repeat(np.arange(first, first + len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+            parts.append(distinct(owner << room | hashes >> (np.uint64(64) - room)))
+        return np.concatenate(parts)
+
+    both = np.sort(np.concatenate((members(a), members(b))))
+    shared = np.bincount((both[1:][both[1:] == both[:-1]] >> room).astype(np.int64), minlength=len(a))
+    total = np.bincount((both >> room).astype(np.int64), minlength=len(a))
+    return shared * (100 + percent) >= total * percent
+
+
+def similar_lines(pairs: DataFrame, load_texts: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Pairs ``a, b`` of line ids that are similar; their shingles exist only while they are compared."""
+    pairs = pairs.checkpoint()
+    texts = stored(load_texts(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "lines")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(k, PAIRS_AT_ONCE) for k in range(0, whole.num_rows, PAIRS_AT_ONCE)):
+                near = pa.array(_similar(batch.column(2).to_pylist(), batch.column(3).to_pylist(), percent))
+                yield batch.select(["a", "b"]).filter(near)
+
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("line").alias(f"line_{end}")), end)
+    return pairs.select("a", "b", "line_a", "line_b").mapInArrow(compare, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, drop``: the numbers of the lines that repeat an earlier one, for documents that have any."""
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = lines_with_company(line_table(docs).checkpoint()).withColumn("place", F.struct("doc_id", "line")).checkpoint()
+    rows = stored(lines_with_company(docs), "line-places").withColumn("place", F.struct("doc_id", "line"))
     lines = rows.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("size").alias("size"),
                                    F.first("keys").alias("keys"), F.first("parity").alias("parity")).checkpoint()
     # Variants gather around the line they were made from, which mostly is the one repeated most often.
     members = lines.select("id", "size", "keys", F.lit(1).alias("required"), F.col("n").alias("pull"), "parity")
 
-    def load_sets(ids: DataFrame) -> DataFrame:
+    def load_texts(ids: DataFrame) -> DataFrame:
         # A line is read where it stands first: its id and the document's make one key.
         homes = (lines.join(ids, "id", "left_semi").select("id", F.coalesce("first.doc_id", F.lit(0)).alias("home")).checkpoint())
         wanted = key_bitmap(homes.select(F.col("id").bitwiseXOR(F.col("home")).alias("key")), "key")
@@ -143,14 +176,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                        for _, line, i in _text_lines(text)]
                 keys = np.array([i for _, i, _ in own], np.int64) ^ np.array([d for d, _, _ in own], np.int64)
                 chosen = {own[k][:2]: own[k][2] for k in np.flatnonzero(maybe_in(wanted.value, keys))}
-                sets = [distinct(hashes[a:b]) for _, hashes, bounds in _line_hashes(list(chosen.values())) for a, b in zip(bounds, bounds[1:])]
-                rows = set_batch(pa.array([i for _, i in chosen], pa.int64()), sets)
-                yield rows.append_column("home", pa.array([d for d, _ in chosen], pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array([i for _, i in chosen], pa.int64()), pa.array(chosen.values(), pa.string()),
+                                                  pa.array([d for d, _ in chosen], pa.int64())], ["id", "line", "home"])
 
-        return (docs.select("doc_id", "text").mapInArrow(load, f"{SETS}, home long")
+        return (docs.select("doc_id", "text").mapInArrow(load, "id long, line string, home long")
                 .join(F.broadcast(homes) if few else homes, ["id", "home"], "left_semi").drop("home"))
 
-    groups = linked_components(members, load_sets, percent)
+    groups = linked_components(members, load_texts, percent, similar_lines)
     owned = lines.select("id", "first", "n").join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
     keep = owned.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("lines")).filter("lines > 1")
     again = owned.join(keep, "group").select("id", "keep")
@@ -162,7 +194,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without lines that are similar to an earlier one (by ``doc_id``, then line).
 
     ``docs`` needs ``doc_id`` (unique long) and ``text``; all its columns are returned, ``n_chars``, if
-    there, fitted to the new text, and the number of removed lines as ``n_lines_removed``.  Lines are
+    there, fitted to the new text, and the number of removed lines as ``n_lines_removed``, which replaces a
+    column of that name.  Lines are
     similar when their sets of 5-character shingles reach a Jaccard similarity of ``percent`` / 100;
     shorter lines only when equal.  Blank lines and NULL texts are left as they are; a document all of
     whose lines are repeats keeps an empty text.
@@ -173,4 +206,4 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         "text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_drop").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
-    return out.select(*docs.columns, F.coalesce(F.size("_drop"), F.lit(0)).alias("n_lines_removed"))
+    return out.select(*[c for c in docs.columns if c != "n_lines_removed"], F.coalesce(F.size("_drop"), F.lit(0)).alias("n_lines_removed"))

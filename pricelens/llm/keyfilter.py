@@ -14,6 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BUCKET_BYTES = 64 << 20  # of text
 SLOTS = 33_554_393  # a prime just under 2**25: four megabytes
 
 
@@ -38,23 +39,28 @@ def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """How many buckets the keys of ``docs`` need for each to fit a task, however large the table."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+
+
 def repeated_keys(table: DataFrame, column: str, buckets: int) -> DataFrame:
-    """``key``: the ``short_keys`` that ``column``, nested lists of 64-bit hashes, holds twice or more.
+    """``key``: the ``short_keys`` that ``column``, lists of 64-bit hashes, holds twice or more.
 
     Each batch sends a key at most twice, four bytes each, so a key held by every row costs no task
     more than any other.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.sort(short_keys(batch.column(0).flatten().flatten().to_numpy().view(np.uint64), buckets))
+            keys = np.sort(short_keys(batch.column(0).flatten().to_numpy().view(np.uint64), buckets))
             third = np.zeros(len(keys), bool)
             third[2:] = keys[2:] == keys[:-2]
             keys = keys[~third]
             cuts = np.searchsorted(keys >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
-            packed = keys.astype(np.uint32)
+            packed, used = keys.astype(np.uint32), np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets)), pa.array([packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                ["bucket", "keys"])
+                [pa.array(used), pa.array([packed[cuts[k]:cuts[k + 1]].tobytes() for k in used], pa.binary())], ["bucket", "keys"])
 
     def match(bucket: pa.Table) -> pa.Table:
         keys = np.sort(np.frombuffer(b"".join(bucket.column("keys").to_pylist()), np.uint32))

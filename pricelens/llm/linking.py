@@ -62,13 +62,15 @@ def similar_pairs(pairs: DataFrame, load_sets: Callable[[DataFrame], DataFrame],
     return with_sets(close, "items").filter(shared * (100 + percent) >= F.col("total") * percent).select("a", "b")
 
 
-def linked_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def linked_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int,
+                      compare: Callable[[DataFrame, Callable[[DataFrame], DataFrame], int], DataFrame] = similar_pairs) -> DataFrame:
     """``id, component_id`` of every set linked to another one.
 
     ``members`` is a stored table with one row per set: ``id``, ``size``, ``keys``, ``required`` (keys two
     sets must share, the smaller of both counts), ``pull`` (members with more of it are the better
     pivots) and ``parity`` (see ``odd_slots``).  ``load_sets`` returns rows of ``SETS`` (see
-    ``set_batch``) for at least the ids it is given.
+    ``set_batch``) for at least the ids it is given, or whatever else ``compare`` needs to tell which pairs
+    ``a, b`` are similar.
     """
     ensure_checkpoint_dir(members.sparkSession)
     postings = members.select(F.explode("keys").alias("key"), "id", "pull")
@@ -87,7 +89,7 @@ def linked_components(members: DataFrame, load_sets: Callable[[DataFrame], DataF
     first = (shared.filter("id <> pivot").select(F.col("pivot").alias("id_a"), F.col("id").alias("id_b")).distinct()
              .join(side(facts, "a"), "id_a").join(side(facts, "b"), "id_b").filter(possible)
              .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
-    links = similar_pairs(first, load_sets, percent).checkpoint()
+    links = compare(first, load_sets, percent).checkpoint()
     joined = connected_components(links)
 
     tagged = (shared.select("key", "id").join(joined, "id", "left")
@@ -100,4 +102,4 @@ def linked_components(members: DataFrame, load_sets: Callable[[DataFrame], DataF
             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
             .agg(F.count("*").alias("keys"), F.first(F.least("required_a", "required_b")).alias("required"))
             .filter("keys >= required").select("a", "b"))
-    return connected_components(links.union(similar_pairs(rest, load_sets, percent)))
+    return connected_components(links.union(compare(rest, load_sets, percent)))
