@@ -7,7 +7,6 @@ separates its two sides.  When two codewords lose about the same, the text is ma
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,7 +20,6 @@ from pricelens.llm.words import text_slices
 GRAM = 4
 SLOT_BITS = 15
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageModel(NamedTuple):
@@ -109,9 +107,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, sure: float = 0.6)
             for first, data, bounds in text_slices(batch.column(1)):
                 slots = gram_slots(data)
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                    if b - a >= GRAM:
-                        margins[first + k] = known.weights[slots[a:b - GRAM + 1]].mean(axis=0)
-            lettered = np.array([bool(t and _LETTER.search(t)) for t in batch.column(1).to_pylist()], bool)
+                    grams = slots[a:max(a, b - GRAM + 1)]
+                    if len(grams) > 1 << SLOT_BITS:  # counted first: memory does not grow with the text
+                        margins[first + k] = np.bincount(grams, minlength=1 << SLOT_BITS) @ known.weights / len(grams)
+                    elif len(grams):
+                        margins[first + k] = known.weights[grams].mean(axis=0)
+            lettered = np.array([any(map(str.isalpha, t or "")) for t in batch.column(1).to_pylist()], bool)
             if known.languages:
                 best, score = decode(margins, known)
             else:

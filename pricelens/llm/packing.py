@@ -8,6 +8,7 @@ histogram by non-negative least squares and rounded; what is left is packed by b
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from array import array
 from bisect import bisect_right
@@ -30,6 +31,17 @@ class _OddSpacing(Exception):
     """A word cannot be encoded on its own."""
 
 
+def byte_level_pieces(vocabulary: dict[str, int]) -> list[bytes]:
+    """The bytes of each id of a vocabulary that writes printable bytes as themselves and others as characters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in printable]
+    value = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(other)}
+    pieces = [b""] * (max(vocabulary.values()) + 1)
+    for name, k in vocabulary.items():
+        pieces[k] = bytes(value[c] for c in name) if all(c in value for c in name) else name.encode()
+    return pieces
+
+
 class TokenIds(dict):
     """Token ids of words as little-endian bytes, remembered so that common words are encoded once.
 
@@ -42,12 +54,22 @@ class TokenIds(dict):
     def __init__(self, path: str):
         import tiktoken
 
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding(path, pat_str=CUTS, mergeable_ranks=ranks, special_tokens={})
+        added: dict[str, int] = {}
+        if path.endswith(".json"):
+            with open(path, encoding="utf-8") as file:
+                tokenizer = json.load(file)
+            added = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+            ids = {name: k for name, k in tokenizer["model"]["vocab"].items() if name not in added}
+            ranks = {piece: k for k, piece in enumerate(byte_level_pieces(ids)) if piece}
+        else:
+            with open(path, "rb") as lines:
+                ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.added = tuple(added)
+        self.encoding = tiktoken.Encoding(path, pat_str=CUTS, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        whole = any(map(text.__contains__, self.added))
+        return array("I", self.encoding.encode(text, allowed_special="all") if whole else self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         lead = {self.START: "", self.BREAK: "\n"}.get(word[:1], " ")
@@ -173,8 +195,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
     ``docs`` needs ``doc_id`` (unique long) and ``text``; other columns are ignored, whatever their
-    names.  ``tokenizer`` is the path of a byte-level BPE's rank file that every worker can read;
-    names of special tokens in a text are ordinary text.
+    names.  ``tokenizer`` is a byte-level BPE that every worker can read: a ``tokenizers`` file (``.json``)
+    whose ids are its ranks, or a plain rank file.  The first reads its added tokens, such as an end marker, in
+    texts as well; a rank file has none.
     Returns one row per piece: ``doc_id``, ``piece``, ``start`` and ``length`` (its span in the
     document's ids), ``ids_crc32``, and its place, ``sequence_id`` and ``offset``.  NULL and empty texts
     are just the end token; an empty table gives an empty result.

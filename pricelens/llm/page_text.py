@@ -1,7 +1,7 @@
 """Extract the main text of web pages, without what a site repeats on its pages.
 
-Every element subtree is hashed.  Spark counts on how many pages of a host each one occurs, and
-subtrees found around many different articles are the site's template and are removed, together with
+Every element subtree is hashed.  Spark counts around how many different articles of a host each one
+stands, and those found around many are the site's template and are removed, together with
 parts whose tags or class names mark them as menus, adverts, forms and the like.
 """
 
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from pricelens.sources.storage import ensure_checkpoint_dir
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+                     # A quote inside an unquoted value, as in title=it's, opens no string.
+                     r"|<(/?)([a-zA-Z][\w:-]*)((?:[\s/=]|[^\s/>=]++(?:\s*+=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*+))?)*+)>"
+                     r"|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
@@ -86,15 +88,19 @@ def parse(html: str) -> Element:
     return root
 
 
-def sign(element: Element, keys: set[int]) -> bytes:
-    """Hash the subtree, tags and text, and add the hash of each block in it to ``keys``."""
-    digest = blake2b(element.tag.encode(), digest_size=8)
-    for part in element.parts:
-        digest.update(b"\0" + (sign(part, keys) if isinstance(part, Element) else " ".join(part.split()).encode("utf-8", "replace")))
-    element.key = digest.digest()
-    if element.tag not in INLINE and element.tag not in VOID:
-        keys.add(int.from_bytes(element.key, "little", signed=True))
-    return element.key
+def sign(root: Element) -> set[int]:
+    """Hash every subtree, tags and text, into its ``key``; the keys of the blocks among them."""
+    keys, order = set(), [root]
+    for element in order:  # grows while it is read: parents come before their children
+        order += [p for p in element.parts if isinstance(p, Element)]
+    for element in reversed(order):
+        digest = blake2b(element.tag.encode(), digest_size=8)
+        for part in element.parts:
+            digest.update(b"\0" + (part.key if isinstance(part, Element) else " ".join(part.split()).encode("utf-8", "replace")))
+        element.key = digest.digest()
+        if element.tag not in INLINE and element.tag not in VOID:
+            keys.add(int.from_bytes(element.key, "little", signed=True))
+    return keys
 
 
 def main_part(root: Element) -> Element:
@@ -112,19 +118,14 @@ def main_part(root: Element) -> Element:
 def text_of(element: Element, template: set[bytes]) -> str:
     """All text that is left, blocks in page order, white space as single spaces."""
     out: list[str] = []
-
-    def walk(e: Element) -> None:
-        if e.skip or e.key in template:
-            return
-        block = e.tag not in INLINE
-        if block:
-            out.append(" ")
-        for part in e.parts:
-            walk(part) if isinstance(part, Element) else out.append(unescape(part))
-        if block:
-            out.append(" ")
-
-    walk(element)
+    todo: list[Element | str] = [element]
+    while todo:
+        part = todo.pop()
+        if isinstance(part, str):
+            out.append(part)
+        elif not part.skip and part.key not in template:
+            edge = [] if part.tag in INLINE else [" "]
+            todo += [*edge, *(p if isinstance(p, Element) else unescape(p) for p in reversed(part.parts)), *edge]
     return " ".join("".join(out).split())
 
 
@@ -133,37 +134,38 @@ def _hosts(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html", host.alias("host"))
 
 
-def site_templates(pages: DataFrame, min_pages: int, percent: int) -> DataFrame:
-    """``host, template``: hashes of the subtrees found on at least ``percent`` % of a host's pages."""
+def site_templates(pages: DataFrame, min_articles: int, percent: int) -> DataFrame:
+    """``host, template``: hashes of the subtrees found around many different articles of a host."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: dict[tuple[str, int], int] = {}
+            seen: dict[tuple[str, int, int], None] = {}
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found: set[int] = {0}  # counts the pages themselves
-                sign(parse(html or ""), found)
-                for key in found:
-                    counts[host, key] = counts.get((host, key), 0) + 1
-            hosts, hashes = zip(*counts) if counts else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(counts.values(), pa.int64())],
-                                             ["host", "key", "n"])
-
-    seen = pages.select("host", "html").mapInArrow(keys, "host string, key long, n long").groupBy("host", "key").agg(F.sum("n").alias("n"))
-    often = seen.filter(F.col("n") >= min_pages).checkpoint()
-    total = often.filter("key = 0").select("host", F.col("n").alias("pages"))
-    return (often.filter("key != 0").join(total, "host").filter(F.col("n") * 100 >= F.col("pages") * percent)
+                root = parse(html or "")
+                found = sign(root)
+                text = text_of(main_part(root), set()).encode("utf-8", "replace")
+                article = int.from_bytes(blake2b(text, digest_size=8).digest(), "little", signed=True)
+                seen.update(dict.fromkeys((host, key, article) for key in (0, *found)))  # 0 counts the articles themselves
+            hosts, hashes, articles = zip(*seen) if seen else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(articles, pa.int64())],
+                                             ["host", "key", "article"])
+
+    seen = pages.select("host", "html").mapInArrow(keys, "host string, key long, article long").distinct()
+    often = seen.groupBy("host", "key").agg(F.count("*").alias("n")).filter(F.col("n") >= min_articles).checkpoint()
+    total = often.filter("key = 0").select("host", F.col("n").alias("articles"))
+    return (often.filter("key != 0").join(total, "host").filter(F.col("n") * 100 >= F.col("articles") * percent)
             .groupBy("host").agg(F.collect_list("key").alias("template")))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10, percent: int = 80) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_articles: int = 10, percent: int = 30) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
-    A subtree is site template when at least ``min_pages`` pages and ``percent`` % of all pages of its
-    host hold it.  NULL and empty pages give an empty text; pages without a host share one.  Other
-    columns are ignored, whatever their names.
+    A subtree is site template when it stands around at least ``min_articles`` different articles and
+    ``percent`` % of all articles of its host, so an article that many pages repeat is none.  NULL and empty
+    pages give an empty text; pages without a host share one.  Other columns are ignored, whatever their names.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     pages = _hosts(pages)
-    templates = site_templates(pages, min_pages, percent)
+    templates = site_templates(pages, min_articles, percent).checkpoint()  # stored, so that a join with a large host can be split
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +173,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, percent: int = 80)
             for html, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 root = parse(html or "")
                 if template:
-                    sign(root, set())
+                    sign(root)
                 texts.append(text_of(main_part(root), {k.to_bytes(8, "little", signed=True) for k in template or ()}))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

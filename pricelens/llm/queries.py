@@ -54,7 +54,7 @@ def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training sequences of 1024 tokens, filled with whole documents where they fit."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(table(spark, source_dir, "documents"), tokenizer, end_id=2, capacity=1024)
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.packing import byte_level_pieces
 from pricelens.llm.words import lists
 from pricelens.sources.storage import ensure_checkpoint_dir
 
@@ -78,15 +79,7 @@ def byte_level_encoder(path: str) -> Encoder:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    # Such a vocabulary writes printable bytes as themselves and the others as characters from 256 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in printable]
-    value = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(other)}
-    names = sorted((k, name) for name, k in tokenizer.get_vocab().items())
-    pieces = [b""] * (names[-1][0] + 1)
-    for k, name in names:
-        pieces[k] = bytes(value[c] for c in name) if all(c in value for c in name) else name.encode()
-    return Encoder(lambda text: tokenizer.encode(" " + text, add_special_tokens=False).ids, pieces)
+    return Encoder(lambda text: tokenizer.encode(" " + text, add_special_tokens=False).ids, byte_level_pieces(tokenizer.get_vocab()))
 
 
 def piece_encoder(path: str) -> Encoder:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from pricelens.llm.benchmark_overlap import benchmark_matches, without_benchmark
 from pricelens.llm.components import connected_components
@@ -186,3 +188,28 @@ def test_empty_tables(spark, tokenizers_dir):
                 lambda d: identify_languages(d, learn_languages(d)),
                 lambda d: benchmark_matches(d, spark.createDataFrame([], "item_id long, text string"))):
         assert job(empty).count() == 0
+
+
+def test_packed_ids_are_those_of_the_named_tokenizer(spark, texts, tokenizers_dir):
+    """Added tokens in a text are read as such, and each piece's checksum is that of its ids."""
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    odd = {50: "see <|endoftext|> here", 51: "<|endoftext|>", 52: "a<|endoftext|>b  c\n <|endoftext|>", 53: " it's  ½\u3000x \n\n y", 54: "日本 🙂 naïve"}
+    every = texts | odd
+    docs = spark.createDataFrame([(k, t) for k, t in every.items()], "doc_id long, text string")
+    got = {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in pack_documents(docs, path).collect()}
+    want = {}
+    for k, text in every.items():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        cuts = sorted({0, *range(len(ids), 0, -1024)})
+        for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            want[k, piece] = (a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes()))
+    assert got == want
+
+
+def test_language_of_texts_without_letters_and_of_long_ones(spark):
+    rows = [(k, " ".join(["the house and the tree", "das Haus und der Baum"][k % 2].split() * 3), "en" if k % 2 == 0 else "de") for k in range(40)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = {1: "½ ² 12", 2: "the house " * 20000, 3: "der Baum " * 20000, 4: None, 5: "", 6: "ª the tree"}
+    got = by_id(identify_languages(spark.createDataFrame([(k, t, 1) for k, t in texts.items()], "doc_id long, text string, score int"), model))
+    assert [got[k].lang_pred for k in texts] == ["und", "en", "de", "und", "und", "en"]
