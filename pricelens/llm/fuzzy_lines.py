@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.families import family_components
 from pricelens.llm.keyfilter import bucket_count, key_bitmap, maybe_in, repeated_keys, short_keys
-from pricelens.llm.linking import linked_components, odd_slots
+from pricelens.llm.linking import odd_slots
 from pricelens.llm.tables import stored
 from pricelens.llm.words import distinct, lists, mix
 from pricelens.sources.storage import ensure_checkpoint_dir
@@ -93,18 +94,20 @@ def band_keys(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(sign, "bands array<long>")
 
 
-def lines_with_company(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, id, size, keys, parity``: the lines that share a band with another one, and which bands.
+def lines_with_company(docs: DataFrame, buckets: int) -> DataFrame:
+    """``doc_id, line, id, size, keys, parity, text``: the lines that share a band with another one, and which bands.
 
-    Most lines of a corpus resemble no other.  They are found by their band keys, which are computed
+    Of equal lines in a batch only the first has its text.  Most lines of a corpus resemble no other.  They are found by their band keys, which are computed
     twice rather than stored, as they take more room than the text.
     """
-    buckets = bucket_count(docs)
     shared = key_bitmap(repeated_keys(band_keys(docs), "bands", buckets), "key")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(doc_id, *line) for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)) for line in _text_lines(text)]
+            home: dict[int, tuple[int, int]] = {}
+            for doc_id, at, _, i in found:
+                home[i] = min(home.get(i, (doc_id, at)), (doc_id, at))
             for first, hashes, bounds in _line_hashes([line for _, _, line, _ in found]):
                 bands = _bands(hashes, bounds[:-1])
                 hit = maybe_in(shared.value, short_keys(bands.ravel(), buckets)).reshape(-1, BANDS)
@@ -113,13 +116,15 @@ def lines_with_company(docs: DataFrame) -> DataFrame:
                     continue
                 wanted = np.repeat(hit.any(axis=1), np.diff(bounds))
                 sizes, parity = _facts(hashes[wanted], np.concatenate(([0], np.cumsum(np.diff(bounds)[rows]))))
-                doc_ids, at, _, ids = zip(*(found[first + k] for k in rows.tolist()))
+                doc_ids, at, texts, ids = zip(*(found[first + k] for k in rows.tolist()))
+                texts = [text if home[i] == (doc_id, k) else None for doc_id, k, text, i in zip(doc_ids, at, texts, ids)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array(at, pa.int64()), pa.array(ids, pa.int64()), pa.array(sizes),
-                     lists([keys[h] for keys, h in zip(bands[rows], hit[rows])]), lists(list(parity))],
-                    ["doc_id", "line", "id", "size", "keys", "parity"])
+                     lists([keys[h] for keys, h in zip(bands[rows], hit[rows])]), lists(list(parity)), pa.array(texts, pa.string())],
+                    ["doc_id", "line", "id", "size", "keys", "parity", "text"])
 
-    return docs.select("doc_id", "text").mapInArrow(choose, "doc_id long, line long, id long, size long, keys array<long>, parity array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        choose, "doc_id long, line long, id long, size long, keys array<long>, parity array<long>, text string")
 
 
 def _similar(a: list[str], b: list[str], percent: int) -> np.ndarray:
@@ -142,7 +147,7 @@ def _similar(a: list[str], b: list[str], percent: int) -> np.ndarray:
 def similar_lines(pairs: DataFrame, load_texts: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Pairs ``a, b`` of line ids that are similar; their shingles exist only while they are compared."""
     pairs = pairs.checkpoint()
-    texts = stored(load_texts(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "lines")
+    texts = load_texts(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -151,38 +156,34 @@ def similar_lines(pairs: DataFrame, load_texts: Callable[[DataFrame], DataFrame]
                 yield batch.select(["a", "b"]).filter(near)
 
     for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("line").alias(f"line_{end}")), end)
+        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"line_{end}")), end)
     return pairs.select("a", "b", "line_a", "line_b").mapInArrow(compare, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, drop``: the numbers of the lines that repeat an earlier one, for documents that have any."""
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = stored(lines_with_company(docs), "line-places").withColumn("place", F.struct("doc_id", "line"))
-    lines = rows.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("size").alias("size"),
-                                   F.first("keys").alias("keys"), F.first("parity").alias("parity")).checkpoint()
+    buckets = bucket_count(docs)
+    rows = stored(lines_with_company(docs, buckets), "line-places").withColumn("place", F.struct("doc_id", "line"))
     # Variants gather around the line they were made from, which mostly is the one repeated most often.
-    members = lines.select("id", "size", "keys", F.lit(1).alias("required"), F.col("n").alias("pull"), "parity")
+    lines = stored(rows.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("size").alias("size"),
+                                          F.first("keys").alias("keys"), F.first("parity").alias("parity"))
+                   .withColumn("pull", F.least("n", F.lit(1 << 30)).cast("int")), "lines")
 
     def load_texts(ids: DataFrame) -> DataFrame:
-        # A line is read where it stands first: its id and the document's make one key.
-        homes = (lines.join(ids, "id", "left_semi").select("id", F.coalesce("first.doc_id", F.lit(0)).alias("home")).checkpoint())
-        wanted = key_bitmap(homes.select(F.col("id").bitwiseXOR(F.col("home")).alias("key")), "key")
+        # A text is read where the line stands first: its id and the document's make one key.
+        homes = lines.join(ids, "id", "left_semi").select("id", "first.doc_id").checkpoint()
+        wanted = key_bitmap(homes.select(F.col("id").bitwiseXOR(F.col("doc_id")).alias("key")), "key")
         few = homes.count() <= BROADCAST_LINES
 
-        def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                own = [(doc_id or 0, i, line) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                       for _, line, i in _text_lines(text)]
-                keys = np.array([i for _, i, _ in own], np.int64) ^ np.array([d for d, _, _ in own], np.int64)
-                chosen = {own[k][:2]: own[k][2] for k in np.flatnonzero(maybe_in(wanted.value, keys))}
-                yield pa.RecordBatch.from_arrays([pa.array([i for _, i in chosen], pa.int64()), pa.array(chosen.values(), pa.string()),
-                                                  pa.array([d for d, _ in chosen], pa.int64())], ["id", "line", "home"])
+                yield batch.filter(pa.array(maybe_in(wanted.value, batch.column(0).to_numpy() ^ batch.column(1).to_numpy())))
 
-        return (docs.select("doc_id", "text").mapInArrow(load, "id long, line string, home long")
-                .join(F.broadcast(homes) if few else homes, ["id", "home"], "left_semi").drop("home"))
+        return (rows.select("id", "doc_id", "text").filter("text is not null").mapInArrow(choose, "id long, doc_id long, text string")
+                .join(F.broadcast(homes) if few else homes, ["id", "doc_id"], "left_semi").drop("doc_id"))
 
-    groups = linked_components(members, load_texts, percent, similar_lines)
+    groups = family_components(lines, lambda pairs: similar_lines(pairs, load_texts, percent), percent, buckets)
     owned = lines.select("id", "first", "n").join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
     keep = owned.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("lines")).filter("lines > 1")
     again = owned.join(keep, "group").select("id", "keep")
