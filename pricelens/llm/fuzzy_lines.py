@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.families import family_components
-from pricelens.llm.keyfilter import bucket_count, key_bitmap, maybe_in, repeated_keys, short_keys
+from pricelens.llm.keyfilter import PACKED, bucket_count, key_bitmap, maybe_in, pack_keys, repeated_keys, short_keys
 from pricelens.llm.linking import odd_slots
 from pricelens.llm.tables import stored
-from pricelens.llm.words import distinct, lists, mix
+from pricelens.llm.words import distinct, mix
 from pricelens.sources.storage import ensure_checkpoint_dir
 
 SHINGLE = 5  # one changed character leaves lines of 49 characters or more similar
 BANDS, ROWS = 11, 4  # finds a pair of similarity 0.8 with probability 0.997
-SLICE_CHARACTERS = 1 << 20
+SLICE_CHARACTERS = 1 << 17  # what fits a core's cache is hashed faster
 PAIRS_AT_ONCE = 2048
 BROADCAST_LINES = 500_000  # 16 bytes each
+BROADCAST_DROPS = 4_000_000  # 8 bytes each
 _PLACES = np.random.default_rng(5).integers(1, 1 << 62, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -83,15 +85,20 @@ def _text_lines(text: str | None) -> list[tuple[int, str, int]]:
             for k, line in enumerate((text or "").split("\n")) if line and not line.isspace()]
 
 
-def band_keys(docs: DataFrame) -> DataFrame:
-    """``bands``: the band keys of all lines, some texts in a row."""
+def _split(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(values.view(np.int64)))
+
+
+def band_keys(docs: DataFrame, buckets: int) -> DataFrame:
+    """The band keys of all lines, as rows of ``PACKED``."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [line for text in batch.column(0).to_pylist() for _, line, _ in _text_lines(text)]
-            for _, hashes, bounds in _line_hashes(lines):
-                yield pa.RecordBatch.from_arrays([lists([_bands(hashes, bounds[:-1]).ravel()])], ["bands"])
+            lines = [line for text in batch.column(0).to_pylist() for line in (text or "").split("\n") if line and not line.isspace()]
+            bands = [_bands(hashes, bounds[:-1]).ravel() for _, hashes, bounds in _line_hashes(lines)]
+            if bands:
+                yield pack_keys(np.concatenate(bands), buckets)
 
-    return docs.select("text").mapInArrow(sign, "bands array<long>")
+    return docs.select("text").mapInArrow(sign, PACKED)
 
 
 def lines_with_company(docs: DataFrame, buckets: int) -> DataFrame:
@@ -100,14 +107,14 @@ def lines_with_company(docs: DataFrame, buckets: int) -> DataFrame:
     Of equal lines in a batch only the first has its text.  Most lines of a corpus resemble no other.  They are found by their band keys, which are computed
     twice rather than stored, as they take more room than the text.
     """
-    shared = key_bitmap(repeated_keys(band_keys(docs), "bands", buckets), "key")
+    shared = key_bitmap(repeated_keys(band_keys(docs, buckets)), "key")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(doc_id, *line) for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)) for line in _text_lines(text)]
             home: dict[int, tuple[int, int]] = {}
-            for doc_id, at, _, i in found:
-                home[i] = min(home.get(i, (doc_id, at)), (doc_id, at))
+            for doc_id, at, _, i in sorted(found, key=itemgetter(0, 1), reverse=True):
+                home[i] = doc_id, at
             for first, hashes, bounds in _line_hashes([line for _, _, line, _ in found]):
                 bands = _bands(hashes, bounds[:-1])
                 hit = maybe_in(shared.value, short_keys(bands.ravel(), buckets)).reshape(-1, BANDS)
@@ -120,7 +127,7 @@ def lines_with_company(docs: DataFrame, buckets: int) -> DataFrame:
                 texts = [text if home[i] == (doc_id, k) else None for doc_id, k, text, i in zip(doc_ids, at, texts, ids)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array(at, pa.int64()), pa.array(ids, pa.int64()), pa.array(sizes),
-                     lists([keys[h] for keys, h in zip(bands[rows], hit[rows])]), lists(list(parity)), pa.array(texts, pa.string())],
+                     _split(hit[rows].sum(axis=1), bands[hit]), _split(np.full(len(rows), 4), parity.ravel()), pa.array(texts, pa.string())],
                     ["doc_id", "line", "id", "size", "keys", "parity", "text"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -201,7 +208,10 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     shorter lines only when equal.  Blank lines and NULL texts are left as they are; a document all of
     whose lines are repeats keeps an empty text.
     """
-    drops = repeated_lines(docs, percent).withColumnRenamed("drop", "_drop")
+    drops = stored(repeated_lines(docs, percent).withColumnRenamed("drop", "_drop"), "repeated-lines")
+    # While few lines go, their numbers are sent to the documents; otherwise both are dealt by document.
+    if (drops.agg(F.sum(F.size("_drop") + 2)).first()[0] or 0) <= BROADCAST_DROPS:
+        drops = F.broadcast(drops)
     left = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_drop", k.cast("long")))
     out = docs.join(drops, "doc_id", "left").withColumn(
         "text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))

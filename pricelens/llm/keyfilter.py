@@ -45,27 +45,28 @@ def bucket_count(docs: DataFrame) -> int:
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
 
-def repeated_keys(table: DataFrame, column: str, buckets: int) -> DataFrame:
-    """``key``: the ``short_keys`` that ``column``, lists of 64-bit hashes, holds twice or more.
+PACKED = "bucket long, keys binary"
 
-    Each batch sends a key at most twice, four bytes each, so a key held by every row costs no task
-    more than any other.
+
+def pack_keys(hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Rows of ``PACKED``: 64-bit hashes as ``short_keys`` of four bytes, by bucket, each at most twice.
+
+    So a key held by every row costs no task more than any other.
     """
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.sort(short_keys(batch.column(0).flatten().to_numpy().view(np.uint64), buckets))
-            third = np.zeros(len(keys), bool)
-            third[2:] = keys[2:] == keys[:-2]
-            keys = keys[~third]
-            cuts = np.searchsorted(keys >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
-            packed, used = keys.astype(np.uint32), np.flatnonzero(np.diff(cuts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used), pa.array([packed[cuts[k]:cuts[k + 1]].tobytes() for k in used], pa.binary())], ["bucket", "keys"])
+    keys = np.sort(short_keys(hashes, buckets))
+    third = np.zeros(len(keys), bool)
+    third[2:] = keys[2:] == keys[:-2]
+    keys = keys[~third]
+    cuts = np.searchsorted(keys >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+    packed, used = keys.astype(np.uint32), np.flatnonzero(np.diff(cuts))
+    return pa.RecordBatch.from_arrays([pa.array(used), pa.array([packed[cuts[k]:cuts[k + 1]].tobytes() for k in used], pa.binary())], ["bucket", "keys"])
+
 
+def repeated_keys(packed: DataFrame) -> DataFrame:
+    """``key``: the ``short_keys`` that all ``PACKED`` rows together hold twice or more."""
     def match(bucket: pa.Table) -> pa.Table:
         keys = np.sort(np.frombuffer(b"".join(bucket.column("keys").to_pylist()), np.uint32))
         again = np.unique(keys[1:][keys[1:] == keys[:-1]]).astype(np.int64)
         return pa.table({"key": again + (bucket.column("bucket")[0].as_py() << 32)})
 
-    return (table.select(column).mapInArrow(send, "bucket long, keys binary")
-            .groupBy("bucket").applyInArrow(match, "key long"))
+    return packed.groupBy("bucket").applyInArrow(match, "key long")
