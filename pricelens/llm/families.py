@@ -116,11 +116,12 @@ def open_postings(tagged: DataFrame, buckets: int) -> DataFrame:
 def family_components(members: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int, buckets: int) -> DataFrame:
     """``id, component_id`` of every member linked to another one.
 
-    ``members`` is a stored table: ``id``, ``keys``, ``size``, ``parity`` (see ``odd_slots``) and ``pull`` (an int:
+    ``members`` is a stored table: ``id``, ``keys``, ``size``, ``parity`` (see ``odd_slots``), ``fine`` (the same
+    with more slots, empty for small members) and ``pull`` (an int:
     members with more of it are the better pivots).  ``similar`` returns those of the pairs ``a, b`` it is
     given that are similar.
     """
-    facts = members.select("id", "size", "parity")
+    facts = members.select("id", "size", "parity", "fine")
 
     def side(rows: DataFrame, s: str) -> DataFrame:
         return rows.select(*[F.col(c).alias(c if c == "key" else f"{c}_{s}") for c in rows.columns])
@@ -128,6 +129,9 @@ def family_components(members: DataFrame, similar: Callable[[DataFrame], DataFra
     differ = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(4))
     possible = ((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
                 & near_enough(differ, F.col("size_a") + F.col("size_b"), percent))
+    finer = F.aggregate(F.zip_with("fine_a", "fine_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    # Large sets fill the few slots of ``parity``, so that they all look alike there.
+    possible &= (F.size("fine_a") == 0) | (F.size("fine_b") == 0) | near_enough(finer, F.col("size_a") + F.col("size_b"), percent)
     first = (pivot_pairs(members, buckets).select(F.col("a").alias("id_a"), F.col("b").alias("id_b"))
              .join(side(facts, "a"), "id_a").join(side(facts, "b"), "id_b").filter(possible))
     links = stored(similar(first.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))), "links")
