@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.families import family_components
 from pricelens.llm.keyfilter import PACKED, bucket_count, key_bitmap, maybe_in, pack_keys, repeated_keys, short_keys
-from pricelens.llm.linking import odd_slots
+from pricelens.llm.linking import near_enough, odd_slots
 from pricelens.llm.tables import stored
 from pricelens.llm.words import distinct, mix
 from pricelens.sources.storage import ensure_checkpoint_dir
@@ -26,7 +26,7 @@ SHINGLE = 5  # one changed character leaves lines of 49 characters or more simil
 BANDS, ROWS = 11, 4  # finds a pair of similarity 0.8 with probability 0.997
 SLICE_CHARACTERS = 1 << 17  # what fits a core's cache is hashed faster
 PAIRS_AT_ONCE = 2048
-LONG, FINE_SLOTS = 250, 1024  # lines of so many shingles are told apart by so many slots
+SKETCH_SLOTS = 1024
 BROADCAST_LINES = 500_000  # 16 bytes each
 BROADCAST_DROPS = 4_000_000  # 8 bytes each
 _PLACES = np.random.default_rng(5).integers(1, 1 << 62, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -70,14 +70,14 @@ def _bands(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return bands
 
 
-def _facts(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many different shingles each line has, and their ``odd_slots``, coarse and fine."""
+def _facts(hashes: np.ndarray, bounds: np.ndarray, slots: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """How many different shingles each line has, and their ``odd_slots``."""
     lines = len(bounds) - 1
     room = np.uint64(63 - lines.bit_length())  # bits of hash left beside the number of the line
     owner = np.repeat(np.arange(lines, dtype=np.uint64), np.diff(bounds))
     members = distinct(owner << room | hashes & ((np.uint64(1) << room) - np.uint64(1)))
     owner = (members >> room).astype(np.int64)
-    return np.bincount(owner, minlength=lines), odd_slots(members, owner, lines), odd_slots(members, owner, lines, FINE_SLOTS)
+    return np.bincount(owner, minlength=lines), odd_slots(members, owner, lines, slots)
 
 
 def _text_lines(text: str | None) -> list[tuple[int, str, int]]:
@@ -103,7 +103,7 @@ def band_keys(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def lines_with_company(docs: DataFrame, buckets: int) -> DataFrame:
-    """``doc_id, line, id, size, keys, parity, fine, text``: the lines that share a band with another one, and which bands.
+    """``doc_id, line, id, size, keys, parity, text``: the lines that share a band with another one, and which bands.
 
     Of equal lines in a batch only the first has its text.  Most lines of a corpus resemble no other.  They are found by their band keys, which are computed
     twice rather than stored, as they take more room than the text.
@@ -123,17 +123,16 @@ def lines_with_company(docs: DataFrame, buckets: int) -> DataFrame:
                 if not len(rows):
                     continue
                 wanted = np.repeat(hit.any(axis=1), np.diff(bounds))
-                sizes, parity, fine = _facts(hashes[wanted], np.concatenate(([0], np.cumsum(np.diff(bounds)[rows]))))
+                sizes, parity = _facts(hashes[wanted], np.concatenate(([0], np.cumsum(np.diff(bounds)[rows]))))
                 doc_ids, at, texts, ids = zip(*(found[first + k] for k in rows.tolist()))
                 texts = [text if home[i] == (doc_id, k) else None for doc_id, k, text, i in zip(doc_ids, at, texts, ids)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array(at, pa.int64()), pa.array(ids, pa.int64()), pa.array(sizes),
-                     _split(hit[rows].sum(axis=1), bands[hit]), _split(np.full(len(rows), 4), parity.ravel()),
-                     _split(np.where(sizes >= LONG, fine.shape[1], 0), fine[sizes >= LONG].ravel()), pa.array(texts, pa.string())],
-                    ["doc_id", "line", "id", "size", "keys", "parity", "fine", "text"])
+                     _split(hit[rows].sum(axis=1), bands[hit]), _split(np.full(len(rows), 4), parity.ravel()), pa.array(texts, pa.string())],
+                    ["doc_id", "line", "id", "size", "keys", "parity", "text"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        choose, "doc_id long, line long, id long, size long, keys array<long>, parity array<long>, fine array<long>, text string")
+        choose, "doc_id long, line long, id long, size long, keys array<long>, parity array<long>, text string")
 
 
 def _similar(a: list[str], b: list[str], percent: int) -> np.ndarray:
@@ -154,10 +153,28 @@ def _similar(a: list[str], b: list[str], percent: int) -> np.ndarray:
 
 
 def similar_lines(pairs: DataFrame, load_texts: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Pairs ``a, b`` of line ids that are similar; their shingles exist only while they are compared."""
+    """Pairs ``a, b`` of line ids that are similar; their shingles exist only while they are compared.
+
+    Long lines fill the few slots by which pairs were chosen, so finer sketches rule most unlike pairs out
+    before any text is sent to another one.
+    """
     pairs = pairs.checkpoint()
     texts = load_texts(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
 
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, bounds in _line_hashes(batch.column(1).to_pylist()):
+                sizes, fine = _facts(hashes, bounds, SKETCH_SLOTS)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sizes)), pa.array(sizes),
+                                                  _split(np.full(len(sizes), fine.shape[1]), fine.ravel())], ["id", "size", "sketch"])
+
+    sketches = stored(texts.select("id", "text").mapInArrow(sketch, "id long, size long, sketch array<long>"), "sketches")
+    near = pairs
+    for end in ("a", "b"):
+        near = near.join(sketches.select(*[F.col(c).alias(f"{c}_{end}" if c != "id" else end) for c in sketches.columns]), end)
+    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    pairs = near.filter(near_enough(differ, F.col("size_a") + F.col("size_b"), percent)).select("a", "b")
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(k, PAIRS_AT_ONCE) for k in range(0, whole.num_rows, PAIRS_AT_ONCE)):
@@ -176,8 +193,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     rows = stored(lines_with_company(docs, buckets), "line-places").withColumn("place", F.struct("doc_id", "line"))
     # Variants gather around the line they were made from, which mostly is the one repeated most often.
     lines = stored(rows.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("size").alias("size"),
-                                          F.first("keys").alias("keys"), F.first("parity").alias("parity"),
-                                          F.first("fine").alias("fine"))
+                                          F.first("keys").alias("keys"), F.first("parity").alias("parity"))
                    .withColumn("pull", F.least("n", F.lit(1 << 30)).cast("int")), "lines")
 
     def load_texts(ids: DataFrame) -> DataFrame:
