@@ -4,9 +4,9 @@ The model follows Taylor and Letham, "Forecasting at Scale" (2018), in its
 multiplicative form: ``y = g(t) * (1 + s(t) + beta * x) + noise`` with a
 piecewise-linear trend ``g`` whose slope changes at up to 25 changepoints in
 the first 80% of the history (Laplace prior, scale 0.3), a yearly Fourier
-seasonality of order 5 (normal prior, scale 10; the most that monthly data can
-tell apart) for series of two years or more, and optional standardized regressors
- (normal prior, scale 10).  The MAP fit alternates penalized least
+seasonality of order 5 for series of two years or more (normal prior, scale 10;
+monthly data cannot tell more harmonics apart) and optional standardized
+regressors (normal prior, scale 10).  The MAP fit alternates penalized least
 squares for the trend and for the multiplicative terms, with iteratively
 reweighted ridge penalties standing in for the Laplace prior.  Intervals are
 quantiles of simulated futures: new changepoints drawn at the historical rate
