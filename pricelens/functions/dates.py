@@ -34,3 +34,14 @@ def calendar_labels(year: Column | str, month: Column | str) -> dict[str, Column
         "month_name": F.date_format(d, "MMMM"),
         "quarter": F.concat(F.lit("Q"), F.quarter(d).cast("string")),
     }
+
+
+def month_count(date: Column | str) -> Column:
+    """Months since year 0, so that neighbouring months differ by one."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def first_of_month(month: Column | str) -> Column:
+    """The first day of a month given as ``month_count``."""
+    month = _col(month)
+    return F.make_date(F.floor(month / 12).cast("int"), (month % 12 + 1).cast("int"), F.lit(1))

@@ -1,7 +1,7 @@
 """What market prices say once goods, units and coverage are held fixed.
 
-All three reports start from the stored silver prices, with regions named as the index names them, and
-reduce them to one row per series and month before anything is ordered or compared.
+The reports start from the stored prices, with regions named as the index names them, and reduce them to
+one row per series and month, or item and year, before anything is ordered or compared.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from pricelens import presets
+from pricelens.functions.dates import first_of_month, month_count
 from pricelens.plans import layers
 from pricelens.plans.published import published
 from pricelens.plans.units import base_unit
@@ -20,13 +22,10 @@ ALERT_SCORE = 2.0
 BASE_YEAR = 2018
 
 
-def _month(date: Column) -> Column:
-    """Months since year 0."""
-    return F.year(date) * 12 + F.month(date) - 1
-
-
-def _first_day(month: Column) -> Column:
-    return F.make_date(F.floor(month / 12).cast("int"), (month % 12 + 1).cast("int"), F.lit(1))
+def retail_series(prices: DataFrame, series: list[str]) -> DataFrame:
+    """Dated retail prices with every column of ``series``, their ``month`` and the region named as the index names it."""
+    return (prices.filter("price_type = 'Retail'").withColumn("region_name", layers.index_region("region_name"))
+            .dropna(subset=["price_date", *series]).withColumn("month", month_count("price_date")))
 
 
 def reporting_gaps(prices: DataFrame, min_months: int = GAP_MONTHS) -> DataFrame:
@@ -37,12 +36,12 @@ def reporting_gaps(prices: DataFrame, min_months: int = GAP_MONTHS) -> DataFrame
     """
     series = ["market_name", "region_name", "commodity_name"]
     reports = (prices.withColumn("region_name", layers.index_region("region_name")).dropna(subset=["price_date", *series])
-               .select(*series, _month(F.col("price_date")).alias("month")).distinct())
+               .select(*series, month_count("price_date").alias("month")).distinct())
     latest = reports.agg(F.max("month")).first()[0]
     following = F.lead("month").over(W.partitionBy(*series).orderBy("month"))
     missing = F.coalesce(F.col("next") - 1, F.lit(latest)) - F.col("month")
     return (reports.withColumn("next", following).withColumn("gap_months", missing.cast("int")).filter(F.col("gap_months") >= min_months)
-            .select(*series, _first_day(F.col("month") + 1).alias("gap_start"), "gap_months", _first_day(F.col("next")).alias("resumed")))
+            .select(*series, first_of_month(F.col("month") + 1).alias("gap_start"), "gap_months", first_of_month(F.col("next")).alias("resumed")))
 
 
 def market_reporting_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def yearly_growth_alerts(prices: DataFrame) -> DataFrame:
     series = ["region_name", "commodity_name", "unit"]
     monthly = (prices.filter("price_type = 'Retail'").withColumn("region_name", layers.index_region("region_name"))
                .dropna(subset=["price_date", *series])
-               .groupBy(*series, _month(F.col("price_date")).alias("month")).agg(F.avg("price_php").alias("avg_price")))
+               .groupBy(*series, month_count("price_date").alias("month")).agg(F.avg("price_php").alias("avg_price")))
     by_month = W.partitionBy(*series).orderBy("month")
     year_ago = F.first("avg_price").over(by_month.rangeBetween(-12, -12))
     grown = monthly.withColumn("growth", F.col("avg_price") / year_ago - 1).filter("growth is not null")
@@ -68,7 +67,7 @@ def yearly_growth_alerts(prices: DataFrame) -> DataFrame:
     rated = (grown.withColumn("known", F.count("*").over(earlier)).withColumn("usual_growth", F.avg("growth").over(earlier))
              .withColumn("growth_std", F.when(spread < 1e-12, 0.0).otherwise(spread)).filter(F.col("known") >= GROWTH_MONTHS))
     score = F.when(F.col("growth_std") > 0, (F.col("growth") - F.col("usual_growth")) / F.col("growth_std"))
-    return rated.select(*series, _first_day(F.col("month")).alias("month_date"), "avg_price", "growth", "usual_growth", "growth_std",
+    return rated.select(*series, first_of_month("month").alias("month_date"), "avg_price", "growth", "usual_growth", "growth_std",
                         score.alias("score"), F.coalesce(score > ALERT_SCORE, F.lit(False)).alias("alert"))
 
 
@@ -87,7 +86,7 @@ def fixed_basket_index(prices: DataFrame, food_index: DataFrame, base_year: int
     food = (prices.filter("price_type = 'Retail' and commodity_category <> 'Non-food'")
             .select(layers.index_region("region_name").alias("region_name"), "commodity_name", "price_date", base.alias("measure"),
                     F.when(quantity > 0, F.col("price_php") / quantity).alias("price")).dropna())
-    items = food.groupBy("region_name", "commodity_name", "measure", _month(F.col("price_date")).alias("month")).agg(F.avg("price").alias("price"))
+    items = food.groupBy("region_name", "commodity_name", "measure", month_count("price_date").alias("month")).agg(F.avg("price").alias("price"))
 
     def base_mean(value: str, month: Column) -> Column:
         return F.avg(F.when(F.floor(month / 12) == base_year, F.col(value)))
@@ -100,7 +99,7 @@ def fixed_basket_index(prices: DataFrame, food_index: DataFrame, base_year: int
         "region_name", "month", F.when((F.col("avg_food_cpi") != 0) & (F.col("base_cpi") != 0), 100 * F.col("avg_food_cpi") / F.col("base_cpi"))
         .alias("official_index"))
     return index.join(scaled, ["region_name", "month"], "left").select(
-        "region_name", _first_day(F.col("month")).alias("month_date"), "price_index", "items", "official_index",
+        "region_name", first_of_month("month").alias("month_date"), "price_index", "items", "official_index",
         (F.col("price_index") - F.col("official_index")).alias("index_gap"))
 
 
@@ -108,3 +107,73 @@ def regional_unit_price_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fixed-basket food price index per region and month, with its distance from the official index."""
     model = published(spark, sf_dir)
     return fixed_basket_index(model.silver_prices, model.food_index)
+
+
+def _yearly_growth(monthly: DataFrame, series: list[str], value: str) -> DataFrame:
+    """``growth``: percentage change from the same month a year earlier, for the months that have one."""
+    year_ago = F.first(value).over(W.partitionBy(*series).orderBy("month").rangeBetween(-12, -12))
+    return (monthly.withColumn("growth", F.when(year_ago != 0, 100 * (F.col(value) / year_ago - 1)))
+            .filter("growth is not null").select(*series, "month", "growth"))
+
+
+def official_and_market_inflation(prices: DataFrame, index: DataFrame, groups: dict[str, list[str]] = presets.OFFICIAL_FOOD_GROUPS) -> DataFrame:
+    """Yearly price growth of each region and food category beside that of its official index series.
+
+    ``groups`` names the official series of each category.  Goods and units are compared with themselves a year
+    earlier, so a changed assortment is no inflation.  ``official_inflation`` is NULL where no series covers the month.
+    """
+    goods = ["region_name", "commodity_category", "commodity_name", "unit"]
+    monthly = (retail_series(prices, ["region_name", "commodity_name", "unit"]).filter(F.col("commodity_category").isin(list(groups)))
+               .groupBy(*goods, "month").agg(F.avg("price_php").alias("price")))
+    group = ["region_name", "commodity_category", "month"]
+    market = _yearly_growth(monthly, goods, "price").groupBy(*group).agg(F.avg("growth").alias("market_inflation"), F.count("*").alias("items"))
+
+    covers = prices.sparkSession.createDataFrame([(name, code) for name, codes in groups.items() for code in codes],
+                                                 "commodity_category string, commodity_code string")
+    region = F.when(F.col("region_name") == "CAR", presets.CAR).otherwise(F.col("region_name"))
+    levels = (index.select(region.alias("region_name"), "commodity_code", (F.col("cpi_year") * 12 + F.col("cpi_month_num") - 1).alias("month"), "cpi_value")
+              .dropna().groupBy("region_name", "commodity_code", "month").agg(F.avg("cpi_value").alias("level")))
+    official = (_yearly_growth(levels, ["region_name", "commodity_code"], "level")
+                .join(F.broadcast(covers), "commodity_code")
+                .groupBy(*group).agg(F.avg("growth").alias("official_inflation")))
+    return market.join(official, group, "left").select(
+        "region_name", "commodity_category", first_of_month("month").alias("month_date"), "market_inflation", "items", "official_inflation",
+        (F.col("market_inflation") - F.col("official_inflation")).alias("gap"))
+
+
+def category_official_inflation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether official inflation keeps up with market prices, food group by food group."""
+    model = published(spark, sf_dir)
+    return official_and_market_inflation(model.silver_prices, model.silver_index)
+
+
+def change_drivers(fact: DataFrame, start: int = presets.START_YEAR, end: int = presets.END_YEAR) -> DataFrame:
+    """Split the change of the mean price between two years into real price changes and changed data.
+
+    An item is one good, unit and price type at one market.  Per category, ``price_effect`` is what items
+    priced in both years add by their own prices, ``mix_effect`` what they add by holding another share of the
+    rows, and ``coverage_effect`` what items bring that appear or disappear.  All effects of all rows add up
+    to the change of the mean.  Without rows in either year the result is empty.
+    """
+    item = ["market_name", "region_name", "commodity_name", "commodity_category", "unit", "price_type"]
+
+    def price(year: int) -> Column:
+        return F.when(F.col("price_year") == year, F.col("price_php"))
+
+    measures = [F.count(price(start)).alias("start_rows"), F.avg(price(start)).alias("start"),
+                F.count(price(end)).alias("end_rows"), F.avg(price(end)).alias("end")]
+    rows = fact.filter(F.col("price_year").isin(start, end))
+    total = rows.agg(*measures).select(F.col("start_rows").alias("all_start"), F.col("end_rows").alias("all_end"),
+                                       ((F.col("start") + F.col("end")) / 2).alias("level")).filter("level is not null")
+    shares = (rows.groupBy(*item).agg(*measures).crossJoin(F.broadcast(total))  # one row of totals
+              .withColumn("start_share", F.col("start_rows") / F.col("all_start")).withColumn("end_share", F.col("end_rows") / F.col("all_end")))
+    both = F.col("start").isNotNull() & F.col("end").isNotNull()
+    effects = {"price_effect": F.when(both, F.expr("(start_share + end_share) / 2 * (end - start)")),
+               "mix_effect": F.when(both, F.expr("(end_share - start_share) * ((start + end) / 2 - level)")),
+               "coverage_effect": F.when(~both, F.expr("coalesce(end_share * (end - level), -start_share * (start - level))"))}
+    return shares.groupBy("commodity_category").agg(*[F.coalesce(F.sum(e), F.lit(0.0)).alias(name) for name, e in effects.items()])
+
+
+def price_change_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of the headline price change is real, and how much comes from changed markets, goods and units."""
+    return change_drivers(published(spark, sf_dir).fact)

@@ -107,6 +107,18 @@ INDEX_REGION_NICKNAMES = [
     ("CARAGA", REGION_NUMERAL_NAMES["XIII"]),
 ]
 
+# Official index series (by code) that cover each food category of the price files.
+OFFICIAL_FOOD_GROUPS = {
+    "Cereals And Tubers": ["01.1.1"],
+    "Meat, Fish And Eggs": ["01.1.2", "01.1.3"],
+    "Milk And Dairy": ["01.1.4"],
+    "Oil And Fats": ["01.1.5"],
+    "Vegetables And Fruits": ["01.1.6", "01.1.7"],
+    "Pulses And Nuts": ["01.1.7"],
+    "Sugar And Sweets": ["01.1.8"],
+    "Miscellaneous Food": ["01.1.9"],
+}
+
 # Month abbreviations of the index workbooks, in calendar order.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]

@@ -7,7 +7,7 @@ import statistics
 
 import pytest
 
-from pricelens.plans.markets import fixed_basket_index, reporting_gaps, yearly_growth_alerts
+from pricelens.plans.markets import change_drivers, fixed_basket_index, official_and_market_inflation, reporting_gaps, yearly_growth_alerts
 
 PRICES = ("price_date date, region_name string, market_name string, commodity_category string, commodity_name string, unit string, "
           "price_type string, price_php double")
@@ -69,3 +69,40 @@ def test_fixed_basket_index(spark):
     got = {r.month_date: tuple(r)[2:] for r in fixed_basket_index(spark.createDataFrame(rows, PRICES), index).collect()}
     assert got == {dt.date(2018, 1, 1): pytest.approx((90, 2, 90, 0)), dt.date(2018, 2, 1): pytest.approx((120, 1, 110, 10)),
                    dt.date(2019, 1, 1): pytest.approx((160, 2, 120, 40))}
+
+
+def test_market_and_official_inflation(spark):
+    cordillera = "Cordillera Administrative Region"
+    rows = [price(2020, 1, 90, region=cordillera, category="Meat, Fish And Eggs"), price(2020, 1, 110, region=cordillera, category="Meat, Fish And Eggs"),
+            price(2021, 1, 150, region=cordillera, category="Meat, Fish And Eggs"),  # 50 %
+            price(2020, 1, 10, "Eggs", region=cordillera, category="Meat, Fish And Eggs"),
+            price(2021, 1, 11, "Eggs", region=cordillera, category="Meat, Fish And Eggs"),  # 10 %
+            price(2021, 1, 99, "New", region=cordillera, category="Meat, Fish And Eggs"), price(2021, 2, 150, region=cordillera, category="Meat, Fish And Eggs"),
+            price(2020, 3, 10, category="Oil And Fats"), price(2021, 3, 9, category="Oil And Fats"),
+            price(2020, 3, 10, "Soap", category="Non-food"), price(2021, 3, 10, "Soap", category="Non-food"),
+            price(2020, 3, 10, "Milk", category="Milk And Dairy", kind="Wholesale"), price(2021, 3, 10, "Milk", category="Milk And Dairy")]
+    index = [("CAR", "01.1.2", 2020, 1, 100.0), ("CAR", "01.1.2", 2021, 1, 105.0), (cordillera, "01.1.3", 2020, 1, 50.0), ("CAR", "01.1.3", 2021, 1, 60.0),
+             ("CAR", "01.1.1", 2020, 1, 1.0), ("CAR", "01.1.1", 2021, 1, 9.0), (REGION, "01.1.5", 2020, 3, 0.0), (REGION, "01.1.5", 2021, 3, 5.0),
+             (REGION, "01.1.5", 2021, None, 5.0)]
+    index = spark.createDataFrame(index, "region_name string, commodity_code string, cpi_year int, cpi_month_num int, cpi_value double")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in official_and_market_inflation(spark.createDataFrame(rows, PRICES), index).collect()}
+    assert got == {(cordillera, "Meat, Fish And Eggs", dt.date(2021, 1, 1)): pytest.approx((30, 2, 12.5, 17.5)),
+                   (REGION, "Oil And Fats", dt.date(2021, 3, 1)): (pytest.approx(-10), 1, None, None)}
+
+
+FACTS = "price_year int, market_name string, region_name string, commodity_name string, commodity_category string, unit string, price_type string, price_php double"
+
+
+def test_change_drivers_add_up(spark):
+    def fact(year, php, name, category, unit="KG"):
+        return year, "A", REGION, name, category, unit, "Retail", float(php)
+
+    rows = [fact(2018, 10, "Rice", "Cereals"), fact(2018, 30, "Corn", "Cereals"), fact(2018, 20, "Odd", None, None),
+            fact(2018, 40, "Fish", "Meat"), fact(2023, 12, "Rice", "Cereals"), fact(2023, 12, "Rice", "Cereals"), fact(2023, 66, "Beef", "Meat"),
+            fact(2023, 26, "Odd", None, None), fact(2020, 1000, "Rice", "Cereals")]
+    got = {r.commodity_category: tuple(r)[1:] for r in change_drivers(spark.createDataFrame(rows, FACTS)).collect()}
+    level = (25 + 29) / 2
+    assert got == {"Cereals": pytest.approx((0.375 * 2, 0.25 * (11 - level), -0.25 * (30 - level))), None: pytest.approx((0.25 * 6, 0, 0)),
+                   "Meat": pytest.approx((0, 0, 0.25 * (66 - level) - 0.25 * (40 - level)))}
+    assert sum(map(sum, got.values())) == pytest.approx(29 - 25)
+    assert change_drivers(spark.createDataFrame(rows[:4], FACTS)).isEmpty()
