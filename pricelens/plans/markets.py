@@ -24,8 +24,8 @@ BASE_YEAR = 2018
 
 def retail_series(prices: DataFrame, series: list[str]) -> DataFrame:
     """Dated retail prices with every column of ``series``, their ``month`` and the region named as the index names it."""
-    return (prices.filter("price_type = 'Retail'").withColumn("region_name", layers.index_region("region_name"))
-            .dropna(subset=["price_date", *series]).withColumn("month", month_count("price_date")))
+    return (prices.filter("price_type = 'Retail'").dropna(subset=["price_date", *series])
+            .withColumn("region_name", layers.index_region("region_name")).withColumn("month", month_count("price_date")))
 
 
 def reporting_gaps(prices: DataFrame, min_months: int = GAP_MONTHS) -> DataFrame:
