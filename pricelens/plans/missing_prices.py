@@ -22,12 +22,18 @@ def price_movement(monthly: DataFrame) -> DataFrame:
     """``moved``: the logarithm of each good's price level, for every month from its first to its last report.
 
     Each month adds the mean change of the markets that report it and the month before, so markets that
-    come and go don't move the level.  ``markets`` counts the reports of the month.  Where no market
-    reports two months in a row, the level stays.
+    come and go don't move the level.  The less markets agree on their changes, and the fewer there are, the
+    less of a mean change counts: it may be chance.  Where no market reports two months in a row, the level
+    stays.  ``markets`` counts the reports of the month.
     """
     before = W.partitionBy(*SERIES).orderBy("month").rangeBetween(-1, -1)
     steps = (monthly.withColumn("step", F.log("price") - F.first(F.log("price")).over(before))
-             .groupBy(*GOOD, "month").agg(F.coalesce(F.avg("step"), F.lit(0.0)).alias("step"), F.count("*").alias("markets")))
+             .groupBy(*GOOD, "month").agg(F.avg("step").alias("step"), F.var_pop("step").alias("spread"), F.count("step").alias("n"), F.count("*").alias("markets")))
+    good = W.partitionBy(*GOOD)
+    chance = F.coalesce(F.try_divide(F.sum(F.expr("spread * n")).over(good), F.sum(F.expr("if(n > 0, n - 1, 0)")).over(good)), F.lit(0.0))
+    shared = F.greatest(F.avg(F.expr("step * step")).over(good) - F.col("chance") * F.avg(F.expr("if(n > 0, 1 / n, null)")).over(good), F.lit(0.0))
+    steps = (steps.withColumn("chance", chance).withColumn("shared", shared)
+             .withColumn("step", F.coalesce(F.expr("step * try_divide(shared, shared + chance / if(n > 0, n, 1))"), F.lit(0.0))))
     by_month = W.partitionBy(*GOOD).orderBy("month")
     levels = steps.select(*GOOD, "month", "markets", F.sum("step").over(by_month).alias("moved"), F.lead("month").over(by_month).alias("next"))
     return levels.select(*GOOD, F.explode(F.sequence("month", F.coalesce(F.col("next") - 1, "month"))).alias("at"), "month", "markets", "moved").select(
