@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pricelens.llm.fuzzy_lines import remove_repeated_lines
+from pricelens.llm.fuzzy_lines import lines_with_company, remove_repeated_lines
 
 
 def test_short_lines_with_one_change_are_linked(spark):
@@ -42,3 +42,12 @@ def test_groups_match_all_pairs(spark):
     got = {r.doc_id: r for r in remove_repeated_lines(rows).collect()}
     assert {k: r.text for k, r in got.items()} == want
     assert sum(r.n_lines_removed for r in got.values()) == sum(g != n for n, g in enumerate(group)) > 100
+
+
+def test_lines_that_only_share_words_are_left_alone(spark):
+    """Lines of a small vocabulary, made up for this test, have some shingles in common but resemble no other line."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(200)]
+    lines = [" ".join(rng.choices(words, k=40)) for _ in range(3000)]
+    docs = spark.createDataFrame([(k, "\n".join(lines[k * 10:k * 10 + 10])) for k in range(300)], "doc_id long, text string")
+    assert lines_with_company(docs, 8).count() < 200
