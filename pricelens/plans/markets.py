@@ -28,6 +28,17 @@ def retail_series(prices: DataFrame, series: list[str]) -> DataFrame:
             .withColumn("region_name", layers.index_region("region_name")).withColumn("month", month_count("price_date")))
 
 
+def monthly_retail_prices(prices: DataFrame, series: list[str]) -> DataFrame:
+    """``price``: the mean retail price of each ``series`` and ``month``, with the region named as the index names it.
+
+    Prices are added up first, so a region is named once per series and month and not once per price.
+    """
+    sums = (prices.filter("price_type = 'Retail'").dropna(subset=["price_date", *series])
+            .groupBy(*series, month_count("price_date").alias("month")).agg(F.sum("price_php").alias("total"), F.count("price_php").alias("n")))
+    return (sums.withColumn("region_name", layers.index_region("region_name"))
+            .groupBy(*series, "month").agg(F.try_divide(F.sum("total"), F.sum("n")).alias("price")))
+
+
 def reporting_gaps(prices: DataFrame, min_months: int = GAP_MONTHS) -> DataFrame:
     """Runs of ``min_months`` or more months without a report, for each market and commodity.
 
@@ -56,9 +67,7 @@ def yearly_growth_alerts(prices: DataFrame) -> DataFrame:
     Growths that differ by rounding only count as equal and have no score.
     """
     series = ["region_name", "commodity_name", "unit"]
-    monthly = (prices.filter("price_type = 'Retail'").withColumn("region_name", layers.index_region("region_name"))
-               .dropna(subset=["price_date", *series])
-               .groupBy(*series, month_count("price_date").alias("month")).agg(F.avg("price_php").alias("avg_price")))
+    monthly = monthly_retail_prices(prices, series).withColumnRenamed("price", "avg_price")
     by_month = W.partitionBy(*series).orderBy("month")
     year_ago = F.first("avg_price").over(by_month.rangeBetween(-12, -12))
     grown = monthly.withColumn("growth", F.col("avg_price") / year_ago - 1).filter("growth is not null")
@@ -83,10 +92,13 @@ def fixed_basket_index(prices: DataFrame, food_index: DataFrame, base_year: int
     weighs the same, so neither a new good nor another pack size moves the index.
     """
     base, quantity = base_unit(F.col("unit"))
-    food = (prices.filter("price_type = 'Retail' and commodity_category <> 'Non-food'")
-            .select(layers.index_region("region_name").alias("region_name"), "commodity_name", "price_date", base.alias("measure"),
-                    F.when(quantity > 0, F.col("price_php") / quantity).alias("price")).dropna())
-    items = food.groupBy("region_name", "commodity_name", "measure", month_count("price_date").alias("month")).agg(F.avg("price").alias("price"))
+    # Prices are added up first, so regions and units are read once per item and month and not once per price.
+    sums = (prices.filter("price_type = 'Retail' and commodity_category <> 'Non-food'")
+            .groupBy("region_name", "commodity_name", "unit", month_count("price_date").alias("month"))
+            .agg(F.sum("price_php").alias("total"), F.count("price_php").alias("n")))
+    food = sums.select(layers.index_region("region_name").alias("region_name"), "commodity_name", "month", base.alias("measure"),
+                       F.when(quantity > 0, F.col("total") / quantity).alias("total"), "n").dropna()
+    items = food.groupBy("region_name", "commodity_name", "measure", "month").agg((F.sum("total") / F.sum("n")).alias("price"))
 
     def base_mean(value: str, month: Column) -> Column:
         return F.avg(F.when(F.floor(month / 12) == base_year, F.col(value)))
@@ -123,8 +135,7 @@ def official_and_market_inflation(prices: DataFrame, index: DataFrame, groups: d
     earlier, so a changed assortment is no inflation.  ``official_inflation`` is NULL where no series covers the month.
     """
     goods = ["region_name", "commodity_category", "commodity_name", "unit"]
-    monthly = (retail_series(prices, ["region_name", "commodity_name", "unit"]).filter(F.col("commodity_category").isin(list(groups)))
-               .groupBy(*goods, "month").agg(F.avg("price_php").alias("price")))
+    monthly = monthly_retail_prices(prices.filter(F.col("commodity_category").isin(list(groups))), goods)
     group = ["region_name", "commodity_category", "month"]
     market = _yearly_growth(monthly, goods, "price").groupBy(*group).agg(F.avg("growth").alias("market_inflation"), F.count("*").alias("items"))
 

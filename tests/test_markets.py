@@ -7,7 +7,8 @@ import statistics
 
 import pytest
 
-from pricelens.plans.markets import change_drivers, fixed_basket_index, official_and_market_inflation, reporting_gaps, yearly_growth_alerts
+from pricelens.plans.markets import (change_drivers, fixed_basket_index, monthly_retail_prices, official_and_market_inflation,
+                                     reporting_gaps, yearly_growth_alerts)
 
 PRICES = ("price_date date, region_name string, market_name string, commodity_category string, commodity_name string, unit string, "
           "price_type string, price_php double")
@@ -106,3 +107,17 @@ def test_change_drivers_add_up(spark):
                    "Meat": pytest.approx((0, 0, 0.25 * (66 - level) - 0.25 * (40 - level)))}
     assert sum(map(sum, got.values())) == pytest.approx(29 - 25)
     assert change_drivers(spark.createDataFrame(rows[:4], FACTS)).isEmpty()
+
+
+def test_every_price_weighs_the_same_whatever_its_region_label(spark):
+    rows = [price(2020, 1, 10, region="MIMAROPA"), price(2020, 1, 20, region="MIMAROPA"), price(2020, 1, 60, region="Region IV-B (Mimaropa)")]
+    got = monthly_retail_prices(spark.createDataFrame(rows, PRICES), ["region_name", "commodity_name"]).collect()
+    assert [r.price for r in got] == [30]
+
+
+def test_units_are_read_after_prices_are_added_up(spark, capsys):
+    food_index = spark.createDataFrame([], "region_name string, cpi_year int, cpi_month_num int, avg_food_cpi double")
+    fixed_basket_index(spark.createDataFrame([price(2018, 1, 10)], PRICES), food_index).explain("simple")
+    lines = capsys.readouterr().out.splitlines()
+    lowest_sum = max(k for k, line in enumerate(lines) if "HashAggregate" in line and "sum(price_php" in line)
+    assert not any("regexp_extract" in line for line in lines[lowest_sum:])
