@@ -72,6 +72,9 @@ def unpivot_crosstab(cells: DataFrame, first_data_row: int = 4, label_col: int =
     values = data \
         .select(_FILE, "row_idx", "col_idx", parse_number("cell_text").alias("cpi_value")) \
         .filter(F.col("cpi_value").isNotNull())
-    out = values.join(headers, [_FILE, "col_idx"], "inner").join(rows, [_FILE, "row_idx"], "inner")
+    # Well compressed cells look small enough to send to every task, which would then leave the join to the few tasks
+    # that hold headers and labels.
+    out = (values.join(headers.hint("shuffle_hash"), [_FILE, "col_idx"], "inner")
+           .join(rows.hint("shuffle_hash"), [_FILE, "row_idx"], "inner"))
     return out.select("region", "commodity", F.col("year").cast("int").alias("year"), "month",
                       "cpi_value", _FILE)

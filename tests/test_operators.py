@@ -116,6 +116,12 @@ def test_crosstab_unpivot_fixture(spark):
                           ("PHILIPPINES", "01.1 - FOOD", 2021, "Jan", 108.0)])
 
 
+def test_crosstab_cells_stay_spread_over_tasks(spark, capsys):
+    cells = spark.createDataFrame([("cpi_a.xlsx", 4, 2, "1.5")], "source_file string, row_idx int, col_idx int, cell_text string")
+    crosstab.unpivot_crosstab(cells).explain("simple")
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_food_index_matches_substring_and_code(spark):
     rows = [("R", "01.1 - FOOD", "01.1", 2020, 1, 100.0), ("R", "NON-FOOD", "NON", 2020, 1, 120.0)]
     df = spark.createDataFrame(rows, "region_name string, commodity_description string, commodity_code string, "
