@@ -22,10 +22,17 @@ ALERT_SCORE = 2.0
 BASE_YEAR = 2018
 
 
+def with_index_regions(prices: DataFrame) -> DataFrame:
+    """Prices that have a region, named as the index names it; each label is looked at once, not once per price."""
+    named = prices.select("region_name").distinct().select("region_name", layers.index_region("region_name").alias("_named"))
+    return (prices.join(F.broadcast(named), "region_name")  # one row per region label
+            .withColumn("region_name", F.col("_named")).drop("_named"))
+
+
 def retail_series(prices: DataFrame, series: list[str]) -> DataFrame:
     """Dated retail prices with every column of ``series``, their ``month`` and the region named as the index names it."""
-    return (prices.filter("price_type = 'Retail'").dropna(subset=["price_date", *series])
-            .withColumn("region_name", layers.index_region("region_name")).withColumn("month", month_count("price_date")))
+    return (with_index_regions(prices.filter("price_type = 'Retail'").dropna(subset=["price_date", *series]))
+            .withColumn("month", month_count("price_date")))
 
 
 def monthly_retail_prices(prices: DataFrame, series: list[str]) -> DataFrame:
@@ -46,7 +53,7 @@ def reporting_gaps(prices: DataFrame, min_months: int = GAP_MONTHS) -> DataFrame
     missing up to the latest month of all ``prices``; months before its first report are no gap.
     """
     series = ["market_name", "region_name", "commodity_name"]
-    reports = (prices.withColumn("region_name", layers.index_region("region_name")).dropna(subset=["price_date", *series])
+    reports = (with_index_regions(prices).dropna(subset=["price_date", *series])
                .select(*series, month_count("price_date").alias("month")).distinct())
     latest = reports.agg(F.max("month")).first()[0]
     following = F.lead("month").over(W.partitionBy(*series).orderBy("month"))

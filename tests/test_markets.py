@@ -8,7 +8,7 @@ import statistics
 import pytest
 
 from pricelens.plans.markets import (change_drivers, fixed_basket_index, monthly_retail_prices, official_and_market_inflation,
-                                     reporting_gaps, yearly_growth_alerts)
+                                     reporting_gaps, retail_series, yearly_growth_alerts)
 
 PRICES = ("price_date date, region_name string, market_name string, commodity_category string, commodity_name string, unit string, "
           "price_type string, price_php double")
@@ -121,3 +121,9 @@ def test_units_are_read_after_prices_are_added_up(spark, capsys):
     lines = capsys.readouterr().out.splitlines()
     lowest_sum = max(k for k, line in enumerate(lines) if "HashAggregate" in line and "sum(price_php" in line)
     assert not any("regexp_extract" in line for line in lines[lowest_sum:])
+
+
+def test_regions_are_named_once_per_label(spark, capsys):
+    retail_series(spark.createDataFrame([price(2020, 1, 10)], PRICES), ["market_name", "region_name"]).explain("simple")
+    # Only the step that reduces prices to labels names them, and the plan does not print what such a step computes.
+    assert "upper(" not in capsys.readouterr().out
